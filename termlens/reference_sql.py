@@ -26,7 +26,7 @@ def bucket_sql(term: str, num_features: int = 1 << 20) -> str:
 
 _DOCS = "docs AS (SELECT doc_id, batch_id, coalesce(text, '') AS text FROM corpus_docs)"
 _PIECES = (
-    "pieces AS (SELECT doc_id, unnest(generate_subscripts(l, 1)) - 1 AS pos, unnest(l) AS token "
+    "pieces AS (SELECT doc_id, unnest(range(len(l))) AS pos, unnest(l) AS token "
     "FROM (SELECT doc_id, string_split(lower(text), ' ') AS l FROM docs))"
 )
 _TOKENS = "toks AS (SELECT doc_id, pos, token FROM pieces WHERE length(token) > 2)"
@@ -121,7 +121,7 @@ DUPLICATE_DOCUMENTS_SQL = (
 
 DEDUPE_FETCHES_SQL = (
     "SELECT mailbox_id, uid, arg_min(fetch_id, (fetched_at, fetch_id)) AS fetch_id, "
-    "arg_min(internal_date, (fetched_at, fetch_id)) AS internal_date, arg_min(raw, (fetched_at, fetch_id)) AS raw, "
+    "arg_min_null(internal_date, (fetched_at, fetch_id)) AS internal_date, arg_min_null(raw, (fetched_at, fetch_id)) AS raw, "
     "count(*)::BIGINT AS n_fetches, count(DISTINCT raw)::BIGINT AS n_raw_variants, "
     "min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at FROM mail_raw GROUP BY mailbox_id, uid"
 )
