@@ -13,20 +13,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.config import shared_dir
+
 
 def with_positions(df: DataFrame, order: list[Column | str], out: str = "position",
                    num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: 0-based rank of each row in ``order``, which must be a total order.
 
-    The range exchange has an explicit partition count, so adaptive execution
-    does not coalesce it, and both uses of it read the same shuffle output.
+    The partition tag and in-partition index are written once with a reliable
+    checkpoint in the shared checkpoint folder, so the per-partition counts
+    and the rows they number come from the same materialised partitions
+    (recomputing the range exchange for two branches of a plan need not
+    reproduce it exactly). Pass only the columns needed: the checkpoint
+    writes them.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     tagged = ranged.withColumn("_pos_part", F.spark_partition_id()).withColumn(
-        "_pos_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+        "_pos_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, not by the data.
