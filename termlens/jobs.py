@@ -33,8 +33,27 @@ from termlens.sources import mail as mail_io
 log = logging.getLogger("termlens")
 
 
+# Tables whose rows carry the heavy per-row work (tokenising, hashing, MIME decoding).
+WIDE_TABLES = {"corpus_docs", "mail_raw", "saved_vectors"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarse input over the cluster before per-row work.
+
+    A file stored as one row group is read by one task. When a scan yields
+    fewer partitions than the cluster runs tasks at once, the rows are
+    redistributed round-robin; a large input already has enough splits and
+    is left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return spread(df) if name in WIDE_TABLES else df
 
 
 def _corpus(spark, d):
