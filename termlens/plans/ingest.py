@@ -156,10 +156,7 @@ def seed_corpus(spark: SparkSession, root: str, corpus_docs: DataFrame) -> None:
 
     Positions are dense ranks of ``doc_id``; all batches are written by one job.
     """
-    ranked = with_positions(corpus_docs.select("doc_id", "batch_id", "text"), ["doc_id"], "position")
-    batches = corpus_docs.select("batch_id").distinct()
-    numbered = batches.select("batch_id", (F.row_number().over(Window.orderBy("batch_id")) - 1).alias("batch_no"))
-    corpus_io.write_batches(spark, root, ranked.join(F.broadcast(numbered), "batch_id").drop("batch_id"))
+    corpus_io.append_batches(spark, root, corpus_docs.select("doc_id", "batch_id", "text"), "batch_id", ["doc_id"])
 
 
 def ingest_to_corpus(spark: SparkSession, root: str, mail: DataFrame, runs: DataFrame,
@@ -173,8 +170,9 @@ def ingest_to_corpus(spark: SparkSession, root: str, mail: DataFrame, runs: Data
     outcomes = outcomes if outcomes is not None else decode_fetches(mail, empty_placeholder)
     positions = fetch_positions(mail, runs, base)
     rows = ingest_rows(outcomes, positions)
-    batches = run_batches(mail, runs, next_batch)
-    corpus_io.write_batches(spark, root, rows.join(F.broadcast(batches), "run_id"))
+    batches = run_batches(mail, runs, next_batch).checkpoint()  # one row per fetch run
+    batch_nos = [r["batch_no"] for r in batches.select("batch_no").collect()]
+    corpus_io.write_batches(spark, root, rows.join(F.broadcast(batches), "run_id"), batch_nos=batch_nos)
     appended = corpus_io.read_corpus(spark, root).where(F.col("batch_no") >= next_batch)
     return appended.select("fetch_id", "run_id", "position", "text")
 

@@ -116,7 +116,7 @@ def write_batch(spark: SparkSession, root: str, docs: DataFrame, batch_no: int,
     The batch's partition is overwritten, so a batch whose earlier attempt
     was interrupted before its commit is simply written again.
     """
-    (docs.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+    (docs.withColumn("batch_no", F.lit(batch_no).cast("bigint")).hint("rebalance")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_no").parquet(f"{root}/docs"))
     written = spark.read.parquet(f"{root}/docs").where(F.col("batch_no") == batch_no)
@@ -131,17 +131,24 @@ def write_batch(spark: SparkSession, root: str, docs: DataFrame, batch_no: int,
      .partitionBy("batch_no").parquet(f"{root}/commits"))
 
 
-def write_batches(spark: SparkSession, root: str, docs: DataFrame, batch_col: str = "batch_no") -> None:
+def write_batches(spark: SparkSession, root: str, docs: DataFrame, batch_col: str = "batch_no",
+                  batch_nos: list[int] | None = None) -> None:
     """Write many batches in one job (rows carry ``position`` and ``batch_col``), then commit each.
 
     For bulk ingest: one Spark job writes every batch partition; the commit
-    rows, one per batch, are computed from what was written.
+    rows, one per batch, are computed from what was written. ``batch_nos``
+    (one number per batch, when the caller knows them) saves recomputing
+    the input to find them.
     """
     out = docs.withColumnRenamed(batch_col, "batch_no") if batch_col != "batch_no" else docs
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance on the batch so each batch is written by few tasks (few files)
+    # while adaptive execution splits a batch that holds many rows.
+    (out.hint("rebalance", "batch_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_no").parquet(f"{root}/docs"))
-    batch_nos = out.select("batch_no").distinct()
-    written = spark.read.parquet(f"{root}/docs").join(batch_nos, "batch_no", "left_semi")
+    if batch_nos is None:
+        written = spark.read.parquet(f"{root}/docs").join(out.select("batch_no").distinct(), "batch_no", "left_semi")
+    else:
+        written = spark.read.parquet(f"{root}/docs").where(F.col("batch_no").isin(list(batch_nos)))
     commits = written.groupBy("batch_no").agg(
         F.min("position").alias("first_position"), (F.max("position") + 1).alias("next_position"),
         F.count(F.lit(1)).alias("n_docs"),
@@ -216,10 +223,11 @@ def append_batches(spark: SparkSession, root: str, docs: DataFrame, batch_col: s
     numbered = docs.select(batch_col).distinct().select(
         batch_col, (F.dense_rank().over(Window.orderBy(batch_col)) - 1 + batch_no).cast("bigint").alias("_bn"))
     ranked = with_positions(docs, [batch_col] + list(order), "_rank")
+    numbered = numbered.checkpoint()  # one row per batch
     rows = ranked.join(F.broadcast(numbered), batch_col).select(
         *[c for c in docs.columns if c != batch_col], (F.col("_rank") + F.lit(start)).alias("position"),
         F.col("_bn").alias("batch_no"))
-    write_batches(spark, root, rows)
+    write_batches(spark, root, rows, batch_nos=[r["_bn"] for r in numbered.select("_bn").collect()])
 
 
 # ---------------------------------------------------------------- models
