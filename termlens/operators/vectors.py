@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE
+from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, MAX_BROADCAST_KEYS
 from termlens.functions.features import with_bucket_counts
 from termlens.functions.vectors import entries, vector_problem, with_merged_runs, with_sparse_sum
 from termlens.operators.features import idf_column
@@ -135,7 +135,9 @@ def relevance_from_vectors(vectors: DataFrame, n: int = DEFAULT_WINDOW_SIZE,
         F.sum("value").alias("wsum"))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     positive = docs.select(F.inline(entries("indices", "values"))).where(F.col("value") > 0)
-    freq = positive.join(F.broadcast(sums.select("idx")), "idx", "left_semi").groupBy("idx").agg(
+    keep = sums.select("idx")
+    keep = F.broadcast(keep) if num_features <= MAX_BROADCAST_KEYS else keep
+    freq = positive.join(keep, "idx", "left_semi").groupBy("idx").agg(
         F.count(F.lit(1)).alias("df"))
     return sums.join(freq, "idx", "left").select(
         F.col("idx").cast("int"),

@@ -172,7 +172,7 @@ def ingest_to_corpus(spark: SparkSession, root: str, mail: DataFrame, runs: Data
     rows = ingest_rows(outcomes, positions)
     batches = run_batches(mail, runs, next_batch).checkpoint()  # one row per fetch run
     batch_nos = [r["batch_no"] for r in batches.select("batch_no").collect()]
-    corpus_io.write_batches(spark, root, rows.join(F.broadcast(batches), "run_id"), batch_nos=batch_nos)
+    corpus_io.write_batches(spark, root, rows.join(batches, "run_id"), batch_nos=batch_nos)
     appended = corpus_io.read_corpus(spark, root).where(F.col("batch_no") >= next_batch)
     return appended.select("fetch_id", "run_id", "position", "text")
 

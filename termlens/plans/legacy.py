@@ -51,7 +51,7 @@ def legacy_lines(mail: DataFrame) -> DataFrame:
     per_run = ranked.groupBy("run_id").agg(
         F.min("position").alias("_first"),
         F.sum(F.octet_length("text") + 1).alias("_bytes"))
-    out = ranked.join(F.broadcast(per_run), "run_id")
+    out = ranked.join(per_run, "run_id")
     is_first = F.col("position") == F.col("_first")
     prefix = F.when(is_first, vint_hex(F.col("_bytes")))
     glued = F.concat(prefix_as_read(prefix), F.col("text"))

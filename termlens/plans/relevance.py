@@ -47,7 +47,7 @@ def model_history(corpus: DataFrame, n: int = DEFAULT_WINDOW_SIZE, key: str = "d
              .groupBy(batch, "idx").agg(F.count(F.lit(1)).alias("_df")))
     n_batches = batches.agg(F.count(F.lit(1))).scalar()
     grid = entry.select("idx", "_r0", F.explode(F.sequence(F.lit(0).cast("bigint"), n_batches - 1)).alias("_r"))
-    grid = grid.join(F.broadcast(batches), "_r")
+    grid = grid.join(batches, "_r")
     running = Window.partitionBy("idx").orderBy("_r").rowsBetween(Window.unboundedPreceding, 0)
     cum = (grid.join(delta, [batch, "idx"], "left").join(wtf, [batch, "idx"], "left")
            .withColumn("_cdf", F.sum(F.coalesce("_df", F.lit(0))).over(running))
@@ -68,11 +68,12 @@ def folder_models(docs: DataFrame, folders: DataFrame, default_window: int = DEF
     """
     listed = folders.select("mailbox_id", F.coalesce("window_size", F.lit(default_window)).alias("_ws"),
                             F.col("window_mode").alias("_mode"))
+    # mail_folders is a fixed registry of listed mailboxes.
     mine = docs.join(F.broadcast(listed), "mailbox_id")
     ranked = with_positions(mine.select("mailbox_id", "fetched_at", "fetch_id"),
                             ["mailbox_id", "fetched_at", "fetch_id"], "_g")
     per_box = ranked.groupBy("mailbox_id").agg(F.min("_g").alias("_g0"), F.count(F.lit(1)).alias("_nb"))
-    ranked = ranked.join(F.broadcast(per_box), "mailbox_id").join(F.broadcast(listed), "mailbox_id")
+    ranked = ranked.join(per_box, "mailbox_id").join(F.broadcast(listed), "mailbox_id")
     local = F.col("_g") - F.col("_g0")
     chosen = ranked.where(
         F.when(F.col("_mode") == "latest", local >= F.col("_nb") - F.col("_ws")).otherwise(local < F.col("_ws"))
@@ -83,7 +84,7 @@ def folder_models(docs: DataFrame, folders: DataFrame, default_window: int = DEF
     freq = (mine.select("mailbox_id", F.explode(distinct_buckets(text, num_features)).alias("idx"))
             .join(wtf.select("mailbox_id", "idx"), ["mailbox_id", "idx"], "left_semi")
             .groupBy("mailbox_id", "idx").agg(F.count(F.lit(1)).alias("_df")))
-    return wtf.join(freq, ["mailbox_id", "idx"]).join(F.broadcast(per_box), "mailbox_id").select(
+    return wtf.join(freq, ["mailbox_id", "idx"]).join(per_box, "mailbox_id").select(
         "mailbox_id", F.col("idx").cast("int"),
         (idf_column(F.col("_df"), F.col("_nb")) * F.col("_wtf").cast("double")).alias("weight"))
 

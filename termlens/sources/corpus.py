@@ -180,8 +180,8 @@ def read_corpus(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "position BIGINT, text STRING, batch_no BIGINT")
     # Batches may carry different extra columns (seeded documents have no fetch id).
     docs = spark.read.option("mergeSchema", "true").parquet(f"{root}/docs")
-    # One row per batch: a metadata table far smaller than the corpus.
-    return docs.join(F.broadcast(commits.select("batch_no")), "batch_no", "left_semi")
+    # One row per batch: adaptive execution broadcasts it when it is small.
+    return docs.join(commits.select("batch_no"), "batch_no", "left_semi")
 
 
 # ---------------------------------------------------------------- versioned tables
@@ -224,7 +224,7 @@ def append_batches(spark: SparkSession, root: str, docs: DataFrame, batch_col: s
         batch_col, (F.dense_rank().over(Window.orderBy(batch_col)) - 1 + batch_no).cast("bigint").alias("_bn"))
     ranked = with_positions(docs, [batch_col] + list(order), "_rank")
     numbered = numbered.checkpoint()  # one row per batch
-    rows = ranked.join(F.broadcast(numbered), batch_col).select(
+    rows = ranked.join(numbered, batch_col).select(
         *[c for c in docs.columns if c != batch_col], (F.col("_rank") + F.lit(start)).alias("position"),
         F.col("_bn").alias("batch_no"))
     write_batches(spark, root, rows, batch_nos=[r["_bn"] for r in numbered.select("_bn").collect()])
