@@ -136,3 +136,35 @@ SUM_SAVED_VECTORS_SQL = (
     "e AS (SELECT kind, size, unnest(indices) AS idx, unnest(\"values\") AS value FROM v) "
     "SELECT kind, size, idx, sum(value) AS value, count(*)::BIGINT AS n_vectors FROM e GROUP BY kind, size, idx"
 )
+
+CORPUS_DOCUMENT_STATS_SQL = (
+    f"WITH {_DOCS}, {_PIECES}, {_TOKENS}, {_BUCKETS}, "
+    "tc AS (SELECT doc_id, count(*) AS k, count(DISTINCT idx) AS nb FROM b GROUP BY doc_id), "
+    "win AS (SELECT doc_id FROM docs ORDER BY doc_id LIMIT 500) "
+    "SELECT c.doc_id, coalesce(length(c.text), 0)::BIGINT AS n_chars, coalesce(tc.k, 0)::BIGINT AS n_tokens, "
+    "coalesce(tc.nb, 0)::BIGINT AS n_buckets, c.doc_id IN (SELECT doc_id FROM win) AS in_window "
+    "FROM corpus_docs c LEFT JOIN tc USING (doc_id)"
+)
+
+TOP_RELEVANT_TERMS_SQL = (
+    f"WITH {_DOCS}, {_PIECES}, {_TOKENS}, {_BUCKETS}, {_FREQ}, "
+    "win AS (SELECT doc_id FROM docs ORDER BY doc_id LIMIT 500), "
+    "wb AS (SELECT * FROM b WHERE doc_id IN (SELECT doc_id FROM win)), "
+    "m AS (SELECT idx, ln((n.n + 1)::DOUBLE / (freq.df + 1)) * count(*) AS weight "
+    "FROM wb JOIN freq USING (idx) CROSS JOIN n GROUP BY idx, n.n, freq.df), "
+    "t AS (SELECT token AS term, any_value(idx) AS idx, count(*) AS window_count FROM wb GROUP BY token) "
+    "SELECT CAST(row_number() OVER (ORDER BY weight DESC, term) AS INTEGER) AS rank, term, idx, weight AS score, "
+    "window_count::BIGINT AS window_count FROM t JOIN m USING (idx) ORDER BY weight DESC, term LIMIT 100"
+)
+
+COMPARE_FIRST_LATEST_SQL = (
+    f"WITH a AS ({RELEVANCE_MODEL_SQL}), l AS ({RELEVANCE_LATEST_SQL}) "
+    "SELECT coalesce(a.idx, l.idx) AS idx, a.weight AS weight_first, l.weight AS weight_latest, "
+    "coalesce(l.weight, 0.0) - coalesce(a.weight, 0.0) AS diff FROM a FULL OUTER JOIN l ON a.idx = l.idx"
+)
+
+TERM_BUCKET_COLLISIONS_SQL = (
+    f"WITH {_DOCS}, {_PIECES}, {_TOKENS}, {_BUCKETS} "
+    "SELECT idx, count(DISTINCT token)::BIGINT AS n_terms, list_sort(list(DISTINCT token)) AS terms, "
+    "count(*)::BIGINT AS n_occurrences FROM b GROUP BY idx HAVING count(DISTINCT token) >= 2"
+)

@@ -27,6 +27,10 @@ CASES = [
     ("duplicate_documents", jobs.duplicate_documents, ref.DUPLICATE_DOCUMENTS_SQL),
     ("dedupe_fetches", jobs.refetch_summary, ref.DEDUPE_FETCHES_SQL),
     ("sum_saved_vectors", jobs.summed_vectors, ref.SUM_SAVED_VECTORS_SQL),
+    ("corpus_document_stats", jobs.corpus_document_stats, ref.CORPUS_DOCUMENT_STATS_SQL),
+    ("top_relevant_terms", jobs.top_terms, ref.TOP_RELEVANT_TERMS_SQL),
+    ("compare_first_latest", jobs.compare_windows, ref.COMPARE_FIRST_LATEST_SQL),
+    ("term_bucket_collisions", jobs.bucket_collisions, ref.TERM_BUCKET_COLLISIONS_SQL),
 ]
 
 
