@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from termlens import jobs
-from termlens import reference_sql as ref
+from termlens import sql_statements as ref
 from tests.helpers import assert_same, duck
 
 CASES = [

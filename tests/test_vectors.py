@@ -17,7 +17,7 @@ def _add(spark, a, b):
     return r["size"], r["indices"], r["values"], r["error"]
 
 
-def test_reference_cases(spark):
+def test_disjoint_and_shared_indices(spark):
     assert _add(spark, (2, [0], [0.1]), (2, [1], [0.1])) == (2, [0, 1], [0.1, 0.1], None)
     assert _add(spark, (2, [1], [0.1]), (2, [1], [0.1])) == (2, [1], [0.2], None)
 
