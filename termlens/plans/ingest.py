@@ -177,45 +177,54 @@ def ingest_to_corpus(spark: SparkSession, root: str, mail: DataFrame, runs: Data
     return appended.select("fetch_id", "run_id", "position", "text")
 
 
+def _staged(spark: SparkSession, path: str, build, partition_by: str | None = None) -> DataFrame:
+    """A table written once below the corpus folder and reused on restart.
+
+    A marker table is written after the table itself, so an interrupted
+    write is redone rather than read.
+    """
+    if not corpus_io.table_exists(spark, f"{path}_complete"):
+        df = build()
+        writer = (df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by
+                  else df.write)
+        writer.mode("overwrite").parquet(path)
+        spark.createDataFrame([(path,)], "path STRING").write.mode("overwrite").parquet(f"{path}_complete")
+    return spark.read.parquet(path)
+
+
 def ingest_in_batches(spark: SparkSession, root: str, mail: DataFrame, runs: DataFrame,
-                      stop_after: int | None = None, empty_placeholder: str = "") -> DataFrame:
+                      stop_after: int | None = None, batches_per_job: int = 16,
+                      empty_placeholder: str = "") -> DataFrame:
     """Restartable ingest: one committed corpus batch per fetch run, skipping committed runs.
 
-    Positions are fixed up front from the whole fetch set and the corpus size
-    before the first ingest batch, so a restart after any number of committed
-    batches (or in the middle of one) yields the same rows at the same
-    positions. ``stop_after`` ends the job after that many newly committed
-    batches, as an interruption would.
+    All mail is decoded once into a staged table partitioned by run, with
+    positions fixed from the whole fetch set and the corpus size before the
+    first ingest batch; a restart after any number of committed batches (or
+    in the middle of a job) reuses it and yields the same rows at the same
+    positions. Each job writes up to ``batches_per_job`` runs, reading only
+    their partitions, and commits each of them. ``stop_after`` ends the
+    ingest after that many newly committed batches, as an interruption would.
     """
     done = corpus_io.committed_keys(spark, root)
-    ingest_keys = sorted(k for k in done if k.startswith("run:"))
     commits = corpus_io.committed_batches(spark, root)
-    if ingest_keys:
+    if any(k.startswith("run:") for k in done):
         # The corpus size before the first ingest batch fixes every position.
-        first = commits.where(F.col("batch_key").startswith("run:")).agg(
-            F.min("batch_no").alias("b")).first()["b"]
+        first = commits.where(F.col("batch_key").startswith("run:")).agg(F.min("batch_no")).first()[0]
         base = commits.where(F.col("batch_no") < first).agg(F.max("next_position")).first()[0] or 0
         next_batch = first
     else:
         next_batch, base = corpus_io.corpus_state(spark, root)
-    batches = run_batches(mail, runs, next_batch).collect()  # one row per run: metadata
-    # Positions depend on every fetch, so they are fixed once in a table of
-    # the corpus folder; a restart finds them there and reuses them.
-    pos_path = f"{root}/ingest_positions"
-    if not corpus_io.table_exists(spark, pos_path):
-        fetch_positions(mail, runs, base).write.mode("overwrite").parquet(pos_path)
-    positions = spark.read.parquet(pos_path)
-    written = 0
-    for b in sorted(batches, key=lambda r: r["batch_no"]):
-        key = f"run:{b['run_id']}"
-        if key in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
-        run_mail = mail.where(F.col("run_id") == b["run_id"])
-        part = ingest_rows(decode_fetches(run_mail, empty_placeholder),
-                           positions.where(F.col("run_id") == b["run_id"]))
-        corpus_io.write_batch(spark, root, part, int(b["batch_no"]), key)
-        written += 1
+    numbered = _staged(spark, f"{root}/ingest_batches", lambda: run_batches(mail, runs, next_batch))
+    staged = _staged(spark, f"{root}/ingest_rows", lambda: ingest_rows(
+        decode_fetches(mail, empty_placeholder), fetch_positions(mail, runs, base)).join(numbered, "run_id"),
+        partition_by="batch_no")
+    todo = sorted((r["batch_no"], r["run_id"]) for r in numbered.collect() if f"run:{r['run_id']}" not in done)
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    for i in range(0, len(todo), batches_per_job):
+        group = todo[i:i + batches_per_job]
+        part = staged.where(F.col("batch_no").isin([b for b, _ in group]))
+        corpus_io.write_batches(spark, root, part, batch_nos=[b for b, _ in group],
+                                batch_keys={b: f"run:{r}" for b, r in group})
     appended = corpus_io.read_corpus(spark, root).where(F.col("batch_no") >= next_batch)
     return appended.select("fetch_id", "run_id", "position", "text")

@@ -132,13 +132,13 @@ def write_batch(spark: SparkSession, root: str, docs: DataFrame, batch_no: int,
 
 
 def write_batches(spark: SparkSession, root: str, docs: DataFrame, batch_col: str = "batch_no",
-                  batch_nos: list[int] | None = None) -> None:
+                  batch_nos: list[int] | None = None, batch_keys: dict[int, str] | None = None) -> None:
     """Write many batches in one job (rows carry ``position`` and ``batch_col``), then commit each.
 
     For bulk ingest: one Spark job writes every batch partition; the commit
     rows, one per batch, are computed from what was written. ``batch_nos``
     (one number per batch, when the caller knows them) saves recomputing
-    the input to find them.
+    the input to find them; ``batch_keys`` names batches in the commits.
     """
     out = docs.withColumnRenamed(batch_col, "batch_no") if batch_col != "batch_no" else docs
     # Rebalance on the batch so each batch is written by few tasks (few files)
@@ -152,9 +152,14 @@ def write_batches(spark: SparkSession, root: str, docs: DataFrame, batch_col: st
     commits = written.groupBy("batch_no").agg(
         F.min("position").alias("first_position"), (F.max("position") + 1).alias("next_position"),
         F.count(F.lit(1)).alias("n_docs"),
-    ).select("first_position", "next_position", "n_docs",
-             F.col("batch_no").cast("string").alias("batch_key"),
-             F.current_timestamp().cast("timestamp").alias("committed_at"), "batch_no")
+    )
+    if batch_keys:
+        key = F.create_map(*[x for b, k in batch_keys.items() for x in (F.lit(b).cast("bigint"), F.lit(k))])
+        key = F.coalesce(key[F.col("batch_no")], F.col("batch_no").cast("string"))
+    else:
+        key = F.col("batch_no").cast("string")
+    commits = commits.select("first_position", "next_position", "n_docs", key.alias("batch_key"),
+                             F.current_timestamp().cast("timestamp").alias("committed_at"), "batch_no")
     (commits.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_no").parquet(f"{root}/commits"))
 
