@@ -10,8 +10,9 @@ earlier output instead of adding to it.
   corpus table, after the stored documents, in arrival order.
 * :func:`start_refresh_stream` does the same and then publishes a refreshed
   relevance model: each batch stores its document-frequency delta and
-  document count, and the model is rebuilt from the summed deltas and the
-  corpus window. Every new batch changes ``N`` and so every weight.
+  document count, and the model is rebuilt from the compacted state plus
+  newer deltas and the corpus window. Every new batch changes ``N`` and so
+  every weight.
 * :func:`start_ingest_stats_stream` keeps per-run ingest statistics as a
   stateful streaming aggregate and republishes the table each micro-batch.
 """
@@ -44,18 +45,18 @@ def _trigger(writer, trigger):
 
 
 def append_micro_batch(spark: SparkSession, root: str, batch: DataFrame, epoch_id: int,
-                       first_batch_no: int, empty_placeholder: str = "") -> int | None:
+                       first_batch_no: int, empty_placeholder: str = "") -> int:
     """Append one micro-batch of fetches to the corpus table; returns its batch number.
 
     Positions continue the corpus: a fetch's position is the corpus's next
     position plus its rank by ``(fetched_at, fetch_id)`` among all fetches
     of the micro-batch, so dropped fetches leave gaps. A replayed micro-batch
-    whose commit exists is skipped.
+    whose commit exists is not written again.
     """
     key = f"epoch:{epoch_id}"
-    if key in corpus_io.committed_keys(spark, root):
-        return None
     batch_no = first_batch_no + epoch_id
+    if key in corpus_io.committed_keys(spark, root):
+        return batch_no
     _, base = corpus_io.corpus_state(spark, root)
     keys = batch.select("fetch_id", "fetched_at")
     ranked = with_positions(keys, ["fetched_at", "fetch_id"], "_rank")
@@ -78,15 +79,37 @@ def start_corpus_stream(spark: SparkSession, source: str, schema, corpus_root: s
     return _trigger(writer, trigger).start()
 
 
+def current_frequencies(spark: SparkSession, corpus_root: str) -> DataFrame:
+    """``(idx, df)``: the compacted state plus every delta stored after it."""
+    deltas = spark.read.parquet(f"{corpus_root}/df_deltas")
+    state = corpus_io.read_latest(spark, f"{corpus_root}/df_state")
+    if state is None:
+        return deltas.groupBy("idx").agg(F.sum("df").alias("df"))
+    through = state.agg(F.max("through_batch")).first()[0]
+    recent = deltas.where(F.col("batch_no") > through).select("idx", "df")
+    return state.select("idx", "df").unionByName(recent).groupBy("idx").agg(F.sum("df").alias("df"))
+
+
+def compact_frequencies(spark: SparkSession, corpus_root: str) -> None:
+    """Write the summed deltas as a new state version, so later reads skip older deltas.
+
+    A replayed batch rewrites its delta with the same values, so a state
+    that already holds it stays right.
+    """
+    through = spark.read.parquet(f"{corpus_root}/df_deltas").agg(F.max("batch_no")).first()[0]
+    state = current_frequencies(spark, corpus_root).where(F.col("df") > 0).withColumn(
+        "through_batch", F.lit(through).cast("bigint"))
+    corpus_io.write_version(spark, f"{corpus_root}/df_state", state)
+
+
 def publish_model(spark: SparkSession, corpus_root: str, model_root: str, n: int = DEFAULT_WINDOW_SIZE,
                   num_features: int = DEFAULT_NUM_FEATURES) -> str:
-    """Rebuild the model from stored deltas and the corpus window, publish it as the newest version."""
-    deltas = spark.read.parquet(f"{corpus_root}/df_deltas")
+    """Rebuild the model from document frequencies and the corpus window, publish it as the newest version."""
     n_docs = spark.read.parquet(f"{corpus_root}/doc_counts").agg(F.sum("n_docs")).scalar()
     corpus = corpus_io.read_corpus(spark, corpus_root).select("position", "text")
     window = mdl.window_docs(corpus, n, False, ("position",))
     wc = mdl.window_bucket_counts(window, "text", num_features)
-    freq = deltas.join(wc.select("idx"), "idx", "left_semi").groupBy("idx").agg(F.sum("df").alias("df"))
+    freq = current_frequencies(spark, corpus_root).join(wc.select("idx"), "idx", "left_semi")
     model = wc.join(freq, "idx").select(
         F.col("idx").cast("int"), (idf_column(F.col("df"), n_docs) * F.col("wtf").cast("double")).alias("weight"))
     return corpus_io.write_model(spark, model_root, model, num_features)
@@ -94,14 +117,19 @@ def publish_model(spark: SparkSession, corpus_root: str, model_root: str, n: int
 
 def start_refresh_stream(spark: SparkSession, source: str, schema, corpus_root: str, model_root: str,
                          checkpoint: str, first_batch_no: int, trigger: str | None = None,
-                         max_files: int | None = None, n: int = DEFAULT_WINDOW_SIZE):
-    """Start the stream that appends new mail to the corpus and publishes a model per micro-batch."""
+                         max_files: int | None = None, n: int = DEFAULT_WINDOW_SIZE, compact_every: int = 20):
+    """Start the stream that appends new mail to the corpus and publishes a model per micro-batch.
+
+    Every ``compact_every`` micro-batches the stored deltas are compacted.
+    """
     def each(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         batch_no = append_micro_batch(s, corpus_root, batch, epoch_id, first_batch_no)
-        if batch_no is not None:
-            docs = corpus_io.read_corpus(s, corpus_root).where(F.col("batch_no") == batch_no)
-            write_df_deltas(s, corpus_root, docs, "batch_no")
+        # Rewritten on a replay too: the delta partition is replaced, never added twice.
+        docs = corpus_io.read_corpus(s, corpus_root).where(F.col("batch_no") == batch_no)
+        write_df_deltas(s, corpus_root, docs, "batch_no")
+        if (epoch_id + 1) % compact_every == 0:
+            compact_frequencies(s, corpus_root)
         publish_model(s, corpus_root, model_root, n)
 
     writer = _reader(spark, source, schema, max_files).writeStream.foreachBatch(each).option(
