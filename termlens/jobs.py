@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, REPORT_PROBES, fresh_dir
+from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, REPORT_PROBES, fresh_dir, materialize
 from termlens.functions.features import distinct_buckets
 from termlens.functions.hashing import term_bucket
 from termlens.functions.text import code_points, tokens
@@ -186,7 +186,7 @@ def upsert_messages(spark, d):
 
 
 def recent_mail_model(spark, d):
-    docs = ups.dedupe_documents(table(spark, d, "mail_raw"))
+    docs = materialize(ups.dedupe_documents(table(spark, d, "mail_raw")))
     received = docs.withColumn("received", F.coalesce("internal_date", "fetched_at"))
     window = mdl.window_docs(received, DEFAULT_WINDOW_SIZE, True, ("received", "mailbox_id", "uid"),
                              id_col="first_fetch_id")
@@ -195,8 +195,8 @@ def recent_mail_model(spark, d):
 
 def folder_models(spark, d):
     outcomes = _decoded(spark, d).where(F.col("reason").isNull())
-    return rel.folder_models(outcomes.select("mailbox_id", "fetched_at", "fetch_id", "text"),
-                             table(spark, d, "mail_folders"))
+    docs = materialize(outcomes.select("mailbox_id", "fetched_at", "fetch_id", "text"))
+    return rel.folder_models(docs, table(spark, d, "mail_folders"))
 
 
 def score_new_messages(spark, d):
@@ -390,7 +390,7 @@ def model_builder_run(spark, d):
     """Append all fetched mail to the corpus, rebuild and save the model, report."""
     root = _seeded_corpus(spark, d, "builder-corpus")
     mail, runs = table(spark, d, "mail_raw"), table(spark, d, "fetch_runs")
-    outcomes = ing.decode_fetches(mail)
+    outcomes = materialize(ing.decode_fetches(mail))
     ing.ingest_to_corpus(spark, root, mail, runs, outcomes)
     for row in ing.ingest_stats(outcomes).collect():  # one row per fetch run
         log.info("ingest: %s", row.asDict())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.config import shared_dir
+from termlens.config import materialize
 
 
 def with_positions(df: DataFrame, order: list[Column | str], out: str = "position",
@@ -27,15 +27,11 @@ def with_positions(df: DataFrame, order: list[Column | str], out: str = "positio
     reproduce it exactly). Pass only the columns needed: the checkpoint
     writes them.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    tagged = ranged.withColumn("_pos_part", F.spark_partition_id()).withColumn(
-        "_pos_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    ).checkpoint(eager=True)
+    tagged = materialize(ranged.withColumn("_pos_part", F.spark_partition_id()).withColumn(
+        "_pos_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, not by the data.
