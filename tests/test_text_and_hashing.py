@@ -108,3 +108,27 @@ def test_line_split_keeps_inner_empty_lines(spark):
     got = [r[0] for r in df.select(split_lines("b")).collect()]
     assert got == [["", "", "abc"], [], ["a\r", "b"]]
     assert F is not None
+
+
+def hadoop_vint(n: int) -> bytes:
+    """Hadoop WritableUtils.writeVLong for a non-negative value, written out directly."""
+    if -112 <= n <= 127:
+        return bytes([n & 0xFF])
+    size, tmp = -112, n
+    while tmp:
+        tmp >>= 8
+        size -= 1
+    out = [size & 0xFF]
+    length = -(size + 112)
+    for i in range(length, 0, -1):
+        out.append((n >> ((i - 1) * 8)) & 0xFF)
+    return bytes(out)
+
+
+def test_length_prefix_matches_hadoop_encoding(spark):
+    from termlens.plans.legacy import vint_hex
+    values = [0, 1, 100, 127, 128, 255, 256, 4095, 65535, 65536, 1 << 20, (1 << 31) - 1]
+    df = spark.createDataFrame([(v,) for v in values], "n BIGINT")
+    got = {r["n"]: r["h"] for r in df.select("n", vint_hex(F.col("n")).alias("h")).collect()}
+    for v in values:
+        assert got[v] == hadoop_vint(v).hex().upper(), v
