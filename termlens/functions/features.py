@@ -1,9 +1,9 @@
-"""Per-document hashed term counts computed inside the row.
+"""Buckets of a document's tokens and its sparse count vector.
 
-A document's bucket of a token is Java's string hash of the token, so a
-document's counts are an aggregate over its exploded tokens. The result is
-the document's sparse count vector as ``array<struct<idx INT, tf BIGINT>>``
-in ascending ``idx`` order.
+The bucket of a token is Java's string hash of the token modulo the feature
+count. Distinct buckets are built inside the row (for document
+frequencies); full count vectors ``array<struct<idx INT, tf BIGINT>>`` in
+ascending ``idx`` order are an aggregate over the exploded tokens.
 """
 
 from __future__ import annotations

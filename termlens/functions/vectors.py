@@ -5,8 +5,10 @@ index lies in ``[0, size)``, indices are strictly ascending (so distinct) and
 every value is a non-NULL, non-NaN double. Empty lists and stored zeros are
 valid. All functions here are Spark built-ins and higher-order functions.
 
-Arrays read inside a lambda are first projected into a column of their own
-(see :mod:`termlens.functions.features`), hence the DataFrame-level helpers.
+A lambda of a Spark higher-order function evaluates the expressions it
+refers to once per element, so arrays that a lambda reads are first
+projected into a column of their own (``_stage_*``); hence the
+DataFrame-level helpers.
 """
 
 from __future__ import annotations

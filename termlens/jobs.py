@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, REPORT_PROBES, fresh_dir, materialize
 from termlens.functions.features import distinct_buckets
 from termlens.functions.hashing import term_bucket
-from termlens.functions.text import code_points, tokens
+from termlens.functions.text import code_points, replace_non_alnum, tokens
 from termlens.operators import features as feat
 from termlens.operators import mail as mailops
 from termlens.operators import model as mdl
@@ -112,7 +112,6 @@ def flattened_bodies(spark, d):
 
 
 def alnum_bodies(spark, d):
-    from termlens.functions.text import replace_non_alnum
     return flattened_bodies(spark, d).select("fetch_id", replace_non_alnum("text").alias("text"))
 
 
