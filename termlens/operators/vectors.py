@@ -166,3 +166,37 @@ def fold_window(docs: DataFrame, n: int = DEFAULT_WINDOW_SIZE, key: str = "doc_i
         F.col("idx").cast("int"),
         F.aggregate(F.slice("ws", 2, F.greatest(F.size("ws") - 1, F.lit(0))), F.element_at("ws", 1)["w"],
                     lambda acc, e: acc + e["w"]).alias("weight"))
+
+
+def from_ml_vectors(df: DataFrame, col: str, key: str = "vec_id") -> DataFrame:
+    """``(key, size, indices, values)`` from a column of MLlib vectors, dense or sparse.
+
+    The vector type's stored struct is read back through its JSON form,
+    inside the JVM; a dense vector becomes a sparse one that stores every
+    position.
+    """
+    stored = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
+    raw = df.select(key, F.from_json(F.to_json(F.struct(F.col(col).alias("v"))), stored)["v"].alias("_v"))
+    dense = F.col("_v.type") == 1
+    n = F.size("_v.values")
+    return raw.select(
+        key,
+        F.when(dense, n).otherwise(F.col("_v.size")).cast("int").alias("size"),
+        F.when(dense, F.sequence(F.lit(0), n - 1)).otherwise(F.col("_v.indices")).alias("indices"),
+        F.col("_v.values").alias("values"),
+    )
+
+
+def to_ml_vectors(vectors: DataFrame, key: str = "vec_id", out: str = "vector") -> DataFrame:
+    """``(key, out)`` with each valid stored vector as an MLlib ``SparseVector``.
+
+    For handing vectors to MLlib estimators; building the vector objects is
+    a Python step, so keep it off hot paths.
+    """
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    @F.udf(VectorUDT())
+    def build(size, indices, values):
+        return SparseVector(size, list(indices), list(values))
+
+    return valid_vectors(vectors).select(key, build("size", "indices", "values").alias(out))

@@ -81,3 +81,14 @@ def test_pairwise_sums_skip_invalid_and_odd(stored):
 def test_sum_by_kind(stored):
     got = {(r["idx"]): (r["value"], r["n_vectors"]) for r in vec.sum_by_kind(stored).collect()}
     assert got == {0: (1.0, 1), 2: (2.0, 1), 3: (0.0, 1)}
+
+
+def test_mllib_round_trip(spark, stored):
+    from pyspark.ml.linalg import DenseVector
+
+    ml = vec.to_ml_vectors(stored)
+    back = {r["vec_id"]: (r["size"], r["indices"], r["values"]) for r in vec.from_ml_vectors(ml, "vector").collect()}
+    assert back[1] == (4, [0, 2], [1.0, 2.0])
+    assert back[9] == (4, [], [])
+    dense = spark.createDataFrame([(1, DenseVector([0.0, 3.0]))], ["vec_id", "v"])
+    assert vec.from_ml_vectors(dense, "v").first()[1:] == (2, [0, 1], [0.0, 3.0])
