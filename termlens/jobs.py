@@ -198,6 +198,13 @@ def folder_models(spark, d):
     return rel.folder_models(docs, table(spark, d, "mail_folders"))
 
 
+def folder_top_terms(spark, d):
+    """The 20 best window terms of each listed mailbox's own relevance model."""
+    outcomes = _decoded(spark, d).where(F.col("reason").isNull())
+    docs = materialize(outcomes.select("mailbox_id", "fetched_at", "fetch_id", "text"))
+    return rel.folder_top_terms(docs, table(spark, d, "mail_folders"))
+
+
 def score_new_messages(spark, d):
     model = mdl.relevance_vector(_corpus(spark, d))
     return mdl.score_documents(cleaned_messages(spark, d), model)

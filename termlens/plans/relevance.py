@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE
 from termlens.functions.features import distinct_buckets, token_buckets
+from termlens.functions.hashing import term_bucket
 from termlens.functions.text import tokens
 from termlens.operators.features import idf_column
 from termlens.operators.model import window_docs
@@ -66,6 +67,19 @@ def folder_models(docs: DataFrame, folders: DataFrame, default_window: int = DEF
     mailbox come from one range-partitioned global ranking (a busy mailbox is
     spread over many tasks) minus the mailbox's first rank.
     """
+    mine, window, per_box = folder_windows(docs, folders, default_window)
+    wtf = (window.select("mailbox_id", F.explode(token_buckets(tokens(text), num_features)).alias("idx"))
+           .groupBy("mailbox_id", "idx").agg(F.count(F.lit(1)).alias("_wtf")))
+    freq = (mine.select("mailbox_id", F.explode(distinct_buckets(text, num_features)).alias("idx"))
+            .join(wtf.select("mailbox_id", "idx"), ["mailbox_id", "idx"], "left_semi")
+            .groupBy("mailbox_id", "idx").agg(F.count(F.lit(1)).alias("_df")))
+    return wtf.join(freq, ["mailbox_id", "idx"]).join(per_box, "mailbox_id").select(
+        "mailbox_id", F.col("idx").cast("int"),
+        (idf_column(F.col("_df"), F.col("_nb")) * F.col("_wtf").cast("double")).alias("weight"))
+
+
+def folder_windows(docs: DataFrame, folders: DataFrame, default_window: int = DEFAULT_WINDOW_SIZE):
+    """Each listed mailbox's documents, its window documents and its document count."""
     listed = folders.select("mailbox_id", F.coalesce("window_size", F.lit(default_window)).alias("_ws"),
                             F.col("window_mode").alias("_mode"))
     # mail_folders is a fixed registry of listed mailboxes.
@@ -79,14 +93,26 @@ def folder_models(docs: DataFrame, folders: DataFrame, default_window: int = DEF
         F.when(F.col("_mode") == "latest", local >= F.col("_nb") - F.col("_ws")).otherwise(local < F.col("_ws"))
     ).select("fetch_id")
     window = mine.join(chosen, "fetch_id", "left_semi")
-    wtf = (window.select("mailbox_id", F.explode(token_buckets(tokens(text), num_features)).alias("idx"))
-           .groupBy("mailbox_id", "idx").agg(F.count(F.lit(1)).alias("_wtf")))
-    freq = (mine.select("mailbox_id", F.explode(distinct_buckets(text, num_features)).alias("idx"))
-            .join(wtf.select("mailbox_id", "idx"), ["mailbox_id", "idx"], "left_semi")
-            .groupBy("mailbox_id", "idx").agg(F.count(F.lit(1)).alias("_df")))
-    return wtf.join(freq, ["mailbox_id", "idx"]).join(per_box, "mailbox_id").select(
-        "mailbox_id", F.col("idx").cast("int"),
-        (idf_column(F.col("_df"), F.col("_nb")) * F.col("_wtf").cast("double")).alias("weight"))
+    return mine, window, per_box
+
+
+def folder_top_terms(docs: DataFrame, folders: DataFrame, k: int = 20, text: str = "text",
+                     num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """``(mailbox_id, rank, term, idx, score, window_count)``: each mailbox's ``k`` best window terms.
+
+    Scores come from the mailbox's own model. The per-mailbox ranking is a
+    row-number limit, which Spark applies per task before the shuffle, so a
+    mailbox sends at most ``k`` rows from each task.
+    """
+    _, window, _ = folder_windows(docs, folders)
+    model = folder_models(docs, folders, text=text, num_features=num_features)
+    counts = (window.select("mailbox_id", F.explode(tokens(text)).alias("term"))
+              .groupBy("mailbox_id", "term").agg(F.count(F.lit(1)).alias("window_count")))
+    scored = counts.withColumn("idx", term_bucket("term", num_features)).join(model, ["mailbox_id", "idx"])
+    order = Window.partitionBy("mailbox_id").orderBy(F.col("weight").desc(), F.col("term").asc())
+    return scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
+        "mailbox_id", "rank", "term", F.col("idx").cast("int"), F.col("weight").alias("score"),
+        F.col("window_count").cast("bigint"))
 
 
 def write_df_deltas(spark: SparkSession, root: str, corpus: DataFrame, batch: str = "batch_id",

@@ -73,3 +73,18 @@ def test_approximate_statistics_within_bounds(spark, data_dir):
     for row in jobs.document_length_quantiles(spark, d).collect():
         ranks = [i for i, v in enumerate(lengths) if v == row["value"]]
         assert ranks and min(abs(i - row["q"] * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_folder_top_terms_equal_top_terms_of_each_mailbox(spark, data_dir):
+    d = os.path.join(data_dir, "sf0.01")
+    from termlens.plans import ingest as ing
+    docs = ing.decode_fetches(jobs.table(spark, d, "mail_raw")).where(F.col("reason").isNull()).cache()
+    got = jobs.folder_top_terms(spark, d).collect()
+    for f in jobs.table(spark, d, "mail_folders").orderBy("mailbox_id").collect()[:4]:
+        mine = docs.where(F.col("mailbox_id") == f["mailbox_id"]).select(
+            F.row_number().over(Window.orderBy("fetched_at", "fetch_id")).cast("bigint").alias("doc_id"), "text")
+        n, latest = f["window_size"] or 500, f["window_mode"] == "latest"
+        want = [(r["rank"], r["term"], round(r["score"], 6)) for r in mdl.top_terms(
+            mdl.window_docs(mine, n, latest), mdl.relevance_vector(mine, n=n, latest=latest), k=20).collect()]
+        have = sorted((r["rank"], r["term"], round(r["score"], 6)) for r in got if r["mailbox_id"] == f["mailbox_id"])
+        assert have == sorted(want), f["mailbox_id"]
