@@ -103,8 +103,8 @@ def _choose(hits: list[list[int]], terms: list[str], clean: np.ndarray, least_do
 
     ``hits`` has the terms of each toxic text, ``clean`` the clean texts of each
     term. Each next term is the one that adds most texts with fewer than three
-    chosen terms, less five for each clean text; of equals, the longest. No
-    chosen term begins with another.
+    chosen terms, less five for each clean text, or its longest continuation that adds nearly
+    as many. No chosen term begins with another.
     """
     present = np.zeros((len(hits), len(clean)), dtype=bool)
     for row, own in enumerate(hits):
@@ -118,6 +118,8 @@ def _choose(hits: list[list[int]], terms: list[str], clean: np.ndarray, least_do
         best = int(np.lexsort((lengths, gain))[-1]) if len(gain) else 0
         if not len(gain) or gain[best] < least_docs:
             return chosen
+        near = [i for i in np.flatnonzero(gain >= 0.95 * gain[best]) if terms[i].startswith(terms[best])]
+        best = max(near, key=lambda i: lengths[i])
         chosen.append(best)
         times += present[:, best]
         free &= [not t.startswith(terms[best]) and not terms[best].startswith(t) for t in terms]
