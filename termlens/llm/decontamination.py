@@ -43,7 +43,8 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A word is a run of letters and digits. A number begins with a digit. A name
     begins with an ASCII capital before a small letter, but doesn't begin a
-    sentence. Other words count in small letters.
+    sentence. Other words count in small letters, so a copy all in capitals
+    matches wherever the original has no names.
     """
     data, offsets = text_bytes(texts)
     starts, ends, before = word_spans(data, offsets, _IN_WORD)
