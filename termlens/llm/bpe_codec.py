@@ -77,6 +77,22 @@ class WordBpe:
     def _merge(self, parts: list[str]) -> list[int]:
         """Join the neighbours of the lowest rank, the leftmost first, until no pair has a rank."""
         parts[-1] += self.end
+        if len(parts) > 100:
+            return self._merge_long(parts)
+        rank, none = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), none)
+        return [self.ids[p] for p in parts]
+
+    def _merge_long(self, parts: list[str]) -> list[int]:
+        """The same with a heap of pairs, for words of any length."""
         ranks, n = self.ranks, len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(ranks[pair], i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in ranks]

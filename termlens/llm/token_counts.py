@@ -43,7 +43,11 @@ def pre_tokens(texts: pa.Array, specials: list[str]) -> tuple[pa.Array, np.ndarr
     slow = np.unique(text[odd[codes] & ~first]) if len(codes) else np.zeros(0, np.int64)
     keep = ~np.isin(text, slow)
     # Words at the start of a text have no space before them.
-    used, index = np.unique(codes[keep] * 2 + first[keep], return_inverse=True)
+    form = codes[keep].astype(np.int64) * 2 + first[keep]
+    used = np.flatnonzero(np.bincount(form, minlength=2 * len(words)))
+    place = np.zeros(2 * len(words), dtype=np.int64)
+    place[used] = np.arange(len(used))
+    index = place[form]
     found = [plain[u >> 1] if u & 1 else " " + plain[u >> 1] for u in used.tolist()]
     text = text[keep]
     if len(slow):
