@@ -104,8 +104,12 @@ def surviving_line_count(body: Column | str) -> Column:
 
 
 def lowercase(text: Column | str) -> Column:
-    """Lowercase a document; NULL text is the empty document."""
-    return F.lower(F.coalesce(_col(text), F.lit("")))
+    """Lowercase a document character by character; NULL text is the empty document.
+
+    The capital sigma is replaced first: its small letter would otherwise
+    depend on its place in the word.
+    """
+    return F.lower(F.replace(F.coalesce(_col(text), F.lit("")), F.lit("\u03a3"), F.lit("\u03c3")))
 
 
 def split_spaces(text: Column | str) -> Column:

@@ -195,36 +195,49 @@ def _staged(spark: SparkSession, path: str, build, partition_by: str | None = No
 def ingest_in_batches(spark: SparkSession, root: str, mail: DataFrame, runs: DataFrame,
                       stop_after: int | None = None, batches_per_job: int = 16,
                       empty_placeholder: str = "") -> DataFrame:
-    """Restartable ingest: one committed corpus batch per fetch run, skipping committed runs.
-
-    All mail is decoded once into a staged table partitioned by run, with
-    positions fixed from the whole fetch set and the corpus size before the
-    first ingest batch; a restart after any number of committed batches (or
-    in the middle of a job) reuses it and yields the same rows at the same
-    positions. Each job writes up to ``batches_per_job`` runs, reading only
-    their partitions, and commits each of them. ``stop_after`` ends the
-    ingest after that many newly committed batches, as an interruption would.
+    """Restartable ingest: one committed corpus batch per fetch run, each fetch ingested once.
+
+    Works in rounds. A round takes the fetches that no earlier round took,
+    decodes them once into a staged table partitioned by run, and fixes their
+    positions after the last committed document. Its batches are then written
+    and committed, up to ``batches_per_job`` in a job; a run without documents
+    is committed as an empty batch. A restart finishes the round that was
+    interrupted, from its staged tables, before it looks for new mail.
+    ``stop_after`` ends the ingest after that many newly committed batches, as
+    an interruption would. Returns all documents that the rounds appended.
     """
-    done = corpus_io.committed_keys(spark, root)
-    commits = corpus_io.committed_batches(spark, root)
-    if any(k.startswith("run:") for k in done):
-        # The corpus size before the first ingest batch fixes every position.
-        first = commits.where(F.col("batch_key").startswith("run:")).agg(F.min("batch_no")).first()[0]
-        base = commits.where(F.col("batch_no") < first).agg(F.max("next_position")).first()[0] or 0
-        next_batch = first
-    else:
+    left = stop_after
+    round_no, first_batch = 0, None
+    while left is None or left > 0:
+        folder = f"{root}/ingest_rounds/{round_no:06d}"
+        if not corpus_io.table_exists(spark, f"{folder}/fetches_complete"):
+            new = mail
+            for earlier in range(round_no):
+                taken = spark.read.parquet(f"{root}/ingest_rounds/{earlier:06d}/fetches")
+                new = new.join(taken, "fetch_id", "left_anti")
+            if new.isEmpty():
+                break
+            _staged(spark, f"{folder}/fetches", lambda: new.select("fetch_id"))
+        fetches = mail.join(spark.read.parquet(f"{folder}/fetches"), "fetch_id", "left_semi")
         next_batch, base = corpus_io.corpus_state(spark, root)
-    numbered = _staged(spark, f"{root}/ingest_batches", lambda: run_batches(mail, runs, next_batch))
-    staged = _staged(spark, f"{root}/ingest_rows", lambda: ingest_rows(
-        decode_fetches(mail, empty_placeholder), fetch_positions(mail, runs, base)).join(numbered, "run_id"),
-        partition_by="batch_no")
-    todo = sorted((r["batch_no"], r["run_id"]) for r in numbered.collect() if f"run:{r['run_id']}" not in done)
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for i in range(0, len(todo), batches_per_job):
-        group = todo[i:i + batches_per_job]
-        part = staged.where(F.col("batch_no").isin([b for b, _ in group]))
-        corpus_io.write_batches(spark, root, part, batch_nos=[b for b, _ in group],
-                                batch_keys={b: f"run:{r}" for b, r in group})
-    appended = corpus_io.read_corpus(spark, root).where(F.col("batch_no") >= next_batch)
+        numbered = _staged(spark, f"{folder}/batches", lambda: run_batches(fetches, runs, next_batch))
+        staged = _staged(spark, f"{folder}/rows", lambda: ingest_rows(
+            decode_fetches(fetches, empty_placeholder), fetch_positions(fetches, runs, base)).join(numbered, "run_id"),
+            partition_by="batch_no")
+        if first_batch is None:
+            first_batch = numbered.agg(F.min("batch_no")).first()[0]
+        while left is None or left > 0:
+            commits = corpus_io.committed_batches(spark, root)
+            pending = numbered if commits is None else numbered.join(commits.select("batch_no"), "batch_no", "left_anti")
+            group = pending.orderBy("batch_no").limit(min(batches_per_job, left or batches_per_job)).collect()
+            if not group:
+                break
+            numbers = [r["batch_no"] for r in group]
+            corpus_io.write_batches(spark, root, staged.where(F.col("batch_no").isin(numbers)), batch_nos=numbers,
+                                    batch_keys={r["batch_no"]: f"run:{r['run_id']}" for r in group})
+            left = None if left is None else left - len(group)
+        round_no += 1
+    appended = corpus_io.read_corpus(spark, root).where(F.col("batch_no") >= (first_batch or 0))
+    if first_batch is None:
+        appended = appended.where("false").withColumns({"fetch_id": F.lit(None).cast("bigint"), "run_id": F.lit(None).cast("bigint")})
     return appended.select("fetch_id", "run_id", "position", "text")

@@ -70,8 +70,8 @@ def folder_models(docs: DataFrame, folders: DataFrame, default_window: int = DEF
     mine, window, per_box = folder_windows(docs, folders, default_window)
     wtf = (window.select("mailbox_id", F.explode(token_buckets(tokens(text), num_features)).alias("idx"))
            .groupBy("mailbox_id", "idx").agg(F.count(F.lit(1)).alias("_wtf")))
+    # Counted before the join, so a busy mailbox's common buckets are summed where they are read.
     freq = (mine.select("mailbox_id", F.explode(distinct_buckets(text, num_features)).alias("idx"))
-            .join(wtf.select("mailbox_id", "idx"), ["mailbox_id", "idx"], "left_semi")
             .groupBy("mailbox_id", "idx").agg(F.count(F.lit(1)).alias("_df")))
     return wtf.join(freq, ["mailbox_id", "idx"]).join(per_box, "mailbox_id").select(
         "mailbox_id", F.col("idx").cast("int"),

@@ -153,6 +153,10 @@ def write_batches(spark: SparkSession, root: str, docs: DataFrame, batch_col: st
         F.min("position").alias("first_position"), (F.max("position") + 1).alias("next_position"),
         F.count(F.lit(1)).alias("n_docs"),
     )
+    if batch_nos is not None:  # a batch without documents is committed too
+        every = spark.createDataFrame([(b,) for b in batch_nos], "batch_no BIGINT")
+        commits = every.join(commits, "batch_no", "left").select(
+            "batch_no", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("first_position", "next_position", "n_docs")))
     if batch_keys:
         key = F.create_map(*[x for b, k in batch_keys.items() for x in (F.lit(b).cast("bigint"), F.lit(k))])
         key = F.coalesce(key[F.col("batch_no")], F.col("batch_no").cast("string"))

@@ -13,6 +13,7 @@ import base64
 import binascii
 import codecs
 import email
+import email.errors
 import email.policy
 import sys
 from collections.abc import Iterator
@@ -94,7 +95,9 @@ def decode_part(part) -> tuple[str | None, str | None]:
     if cte == "base64":
         raw = part.get_payload(decode=False)
         if isinstance(raw, str):
-            raw = raw.encode("ascii", "surrogateescape")
+            if not raw.isascii():  # 8-bit bytes are outside the alphabet
+                return None, BAD_ENCODING
+            raw = raw.encode("ascii")
         payload = _decode_base64(raw or b"")
         if payload is None:
             return None, BAD_ENCODING
@@ -104,9 +107,13 @@ def decode_part(part) -> tuple[str | None, str | None]:
 
 
 def parse_message(raw: bytes) -> tuple[bool, list[dict]]:
-    """Top-level parts of one message; nested multiparts stay one unopened part."""
+    """Top-level parts of one message; nested multiparts and attached messages stay one unopened part."""
     msg = email.message_from_bytes(raw, policy=email.policy.compat32)
-    multipart = msg.is_multipart()
+    if any(isinstance(d, email.errors.CloseBoundaryNotFoundDefect) for d in msg.defects):
+        # Closed here, so that a last line end stays with the last part.
+        closing = f"\n--{msg.get_boundary()}--\n".encode("utf-8", "surrogateescape")
+        msg = email.message_from_bytes(raw + closing, policy=email.policy.compat32)
+    multipart = msg.is_multipart() and msg.get_content_maintype() == "multipart"
     parts = msg.get_payload() if multipart else [msg]
     out = []
     for i, part in enumerate(parts):

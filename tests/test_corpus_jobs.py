@@ -83,6 +83,22 @@ def test_resume_equals_one_ingest(spark, sf0001):
     assert seeded == n_seed
 
 
+def test_later_mail_is_ingested_once_and_earlier_rows_stay(spark, sf0001):
+    mail = spark.read.parquet(f"{sf0001}/mail_raw.parquet")
+    runs = spark.read.parquet(f"{sf0001}/fetch_runs.parquet")
+    root = _root("days")
+    cut = mail.approxQuantile("run_id", [0.5], 0.0)[0]
+    first = {r.fetch_id: tuple(r) for r in ing.ingest_in_batches(spark, root, mail.where(F.col("run_id") <= cut), runs).collect()}
+    ing.ingest_in_batches(spark, root, mail, runs, stop_after=1)
+    for _ in range(2):
+        rows = [tuple(r) for r in ing.ingest_in_batches(spark, root, mail, runs).collect()]
+        assert {r[0]: r for r in rows}.items() >= first.items()
+        assert sorted(r[0] for r in rows) == sorted(
+            r.fetch_id for r in ing.decode_fetches(mail).where("reason IS NULL").select("fetch_id").collect())
+        assert len({r[2] for r in rows}) == len(rows)
+    assert corpus_io.committed_batches(spark, root).count() == mail.select("run_id").distinct().count()
+
+
 def test_upsert_is_idempotent_and_batch_order_free(spark, sf0001):
     mail = spark.read.parquet(f"{sf0001}/mail_raw.parquet")
     once = _root("once")

@@ -7,7 +7,7 @@ import base64
 import pytest
 
 from termlens.operators.mail import with_body, with_outcome
-from termlens.sources.mail import parse_mime
+from termlens.sources.mail import parse_message, parse_mime
 
 
 def single(ctype: str, body: bytes, charset: str | None = "utf-8", cte: str = "8bit") -> bytes:
@@ -49,7 +49,7 @@ CASES = [
     (single("text/plain", b"R3L832U", "iso-8859-1", "base64"), "bad_encoding", None),
     (single("text/plain", b"R3L8*2U=", "iso-8859-1", "base64"), "bad_encoding", None),
     (single("application/pdf", b"%PDF"), "no_body", None),
-    (multi([("text/plain", b"tail part", "utf-8", "7bit")], close=False), None, "tail part"),
+    (multi([("text/plain", b"tail part", "utf-8", "7bit")], close=False), None, "tail part\r\n"),
     (single("text/plain", "café =C3=A9".encode("latin-1"), "utf-8", "quoted-printable"), None, "caf� é"),
     (b"", "no_raw", None),
     (None, "no_raw", None),
@@ -78,3 +78,15 @@ def test_parts_are_numbered_and_typed(spark):
     got = [(r["part_no"], r["is_multipart"], r["content_type"], r["charset"], r["text"], r["error"])
            for r in mime_parts(df).orderBy("part_no").collect()]
     assert got == [(0, True, "text/plain", "utf-8", "a", None), (1, True, "image/png", None, None, None)]
+
+
+# Made-up messages, some deliberately malformed.
+@pytest.mark.parametrize("raw, multipart, texts, errors", [
+    (b"Content-Transfer-Encoding: base64\n\nYWJj\xff\xfe\n", False, [None], ["bad_encoding"]),
+    (b"Content-Type: message/rfc822\n\nSubject: x\n\ninner\n", False, [None], [None]),
+    (b'Content-Type: multipart/mixed; boundary="b"\n\n--b\n\none\n--b\n\ntwo\n', True, ["one", "two\n"], [None, None]),
+    (b'Content-Type: multipart/mixed; boundary="b"\n\n--b\n\none\n--b\n\ntwo', True, ["one", "two"], [None, None]),
+])
+def test_malformed_messages(raw, multipart, texts, errors):
+    got_multipart, parts = parse_message(raw)
+    assert (got_multipart, [p["text"] for p in parts], [p["error"] for p in parts]) == (multipart, texts, errors)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termlens.functions.hashing import java_string_hash, term_bucket
-from termlens.functions.text import clean_body, surviving_line_count, tokens
+from termlens.functions.text import clean_body, lowercase, surviving_line_count, tokens
 from termlens.operators.mail import with_clean_text
 
 # Body, surviving lines, cleaned line, tokens.
@@ -132,3 +132,8 @@ def test_length_prefix_matches_hadoop_encoding(spark):
     got = {r["n"]: r["h"] for r in df.select("n", vint_hex(F.col("n")).alias("h")).collect()}
     for v in values:
         assert got[v] == hadoop_vint(v).hex().upper(), v
+
+
+def test_lowercase_does_not_depend_on_neighbours(spark):
+    row = spark.createDataFrame([("\u039f\u0394\u039f\u03a3 ABC",)], "t STRING").select(lowercase("t")).first()
+    assert row[0] == "\u03bf\u03b4\u03bf\u03c3 abc"
