@@ -28,40 +28,40 @@ _CUT = re.compile(r"(?= \S)")
 
 
 def pre_tokens(texts: pa.Array, specials: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different pre-tokens of a batch; then text and pre-token index of each occurrence.
+    """The pre-tokens of a batch, nearly all of them once; then text and pre-token index of each occurrence.
 
     Cuts lie before each single space that a word follows. Texts with other
     white space at a cut are rare and take a slower way, where special strings
     are cut out first, as the tokenizer does.
     """
     words, codes, before = split_at_spaces(texts)
-    plain = words.to_pylist()
-    odd = np.array([not w or w[0].isspace() for w in plain] or [False])
-    text = np.repeat(np.arange(len(texts)), np.diff(before))
+    start = pc.utf8_slice_codeunits(words, 0, 1)
+    odd = pc.or_(pc.equal(start, ""), pc.utf8_is_space(start)).to_numpy(zero_copy_only=False)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(before))
     first = np.zeros(len(codes), dtype=bool)
     first[before[:-1]] = True
-    slow = np.unique(text[odd[codes] & ~first]) if len(codes) else np.zeros(0, np.int64)
+    slow = np.unique(text[odd[codes] & ~first])
     keep = ~np.isin(text, slow)
     # Words at the start of a text have no space before them.
-    form = codes[keep].astype(np.int64) * 2 + first[keep]
+    form, text = codes[keep] * np.int32(2) + first[keep], text[keep]
     used = np.flatnonzero(np.bincount(form, minlength=2 * len(words)))
-    place = np.zeros(2 * len(words), dtype=np.int64)
+    place = np.zeros(2 * len(words), dtype=np.int32)
     place[used] = np.arange(len(used))
     index = place[form]
-    found = [plain[u >> 1] if u & 1 else " " + plain[u >> 1] for u in used.tolist()]
-    text = text[keep]
+    space = pa.array(["", " "], pa.large_string()).take(pa.array(1 - used % 2))
+    found = pc.binary_join_element_wise(space, words.take(pa.array(used // 2)), pa.scalar("", pa.large_string())).cast(pa.string())
     if len(slow):
-        known = {w: i for i, w in enumerate(found)}
+        known: dict[str, int] = {}  # may repeat words of the other texts
         at, new = [], []
         specials_cut = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
         for t, whole in zip(slow.tolist(), texts.take(pa.array(slow)).to_pylist()):
             for part in specials_cut.split(whole) if specials_cut else [whole]:
                 for word in _CUT.split(part):
                     at.append(t)
-                    new.append(known.setdefault(word, len(known)))
-        found = list(known)
-        text, index = np.concatenate([text, at]).astype(np.int64), np.concatenate([index, new]).astype(np.int64)
-    return pa.array(found, pa.string()), text, index
+                    new.append(len(found) + known.setdefault(word, len(known)))
+        found = pa.concat_arrays([found, pa.array(list(known), pa.string())])
+        text, index = np.concatenate([text, at]).astype(np.int32), np.concatenate([index, new]).astype(np.int32)
+    return found, text, index
 
 
 def _tokenizer(path: str):
@@ -107,14 +107,14 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         specials = _tokenizer(tokenizer_file)[1]
         known = frequent.value.column("word").combine_chunks()
         size = np.append(frequent.value.column("pieces").to_numpy(), 0)
-        for batch in batches:
+        for batch in (b.slice(at, 2500) for b in batches for at in range(0, b.num_rows, 2500)):
             n_docs = batch.num_rows
             words, text, index = pre_tokens(batch.column("text"), specials)
             at = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
             sums = np.bincount(text, weights=size[at][index], minlength=n_docs).astype(np.int64)
             # What is left: words that aren't sent to all tasks, with their frequency in each document.
             left = at[index] < 0
-            pairs, n = np.unique(text[left] * len(words) + index[left], return_counts=True)
+            pairs, n = np.unique(text[left].astype(np.int64) * len(words) + index[left], return_counts=True)
             of, word = pairs // max(1, len(words)), pairs % max(1, len(words))
             rare = pa.StructArray.from_arrays([words.take(pa.array(word)), pa.array(n, pa.int64())], names=["word", "n"])
             lists = np.searchsorted(of, np.arange(n_docs + 1)).astype(np.int32)
