@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from termlens.config import fresh_dir
 from termlens.llm.lexicon_transducer import Transducer, build_transducer
 from termlens.llm.storage import arrow_store, written
-from termlens.llm.text_arrays import SPACES, text_bytes
+from termlens.llm.text_arrays import SPACES, text_bytes, text_slices
 from termlens.llm.word_counts import count_words, most_frequent, split_at_spaces
 
 #: Most words in the transducer.
@@ -159,7 +159,7 @@ class BpeCodec:
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lexicon, bpe, merged = Transducer(SparkFiles.get(file_name)), WordBpe(tokenizer_file), {}
-            for batch in (b.slice(at, 2500) for b in batches for at in range(0, b.num_rows, 2500)):
+            for batch in (part for b in batches for part in text_slices(b)):
                 words, codes, before = _words(batch.column("text"))
                 index = lexicon.find(words)
                 ids = np.empty(len(words), dtype=object)

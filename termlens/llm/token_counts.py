@@ -76,8 +76,10 @@ def _tokenizer(path: str):
 
 def pieces_of_words(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(word, n, pieces) for each different pre-token of ``docs`` (text): its frequency and its number of tokens."""
+    specials = _tokenizer(tokenizer_file)[1]
+
     def totals(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        words, _, index = pre_tokens(texts, _tokenizer(tokenizer_file)[1])
+        words, _, index = pre_tokens(texts, specials)
         return words, np.bincount(index, minlength=len(words))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

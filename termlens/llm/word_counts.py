@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlens.llm.text_arrays import text_slices
+
 
 def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different words of ``texts``, the index of each word in order, and the words before each text.
@@ -27,11 +29,16 @@ def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def count_words(docs: DataFrame, words_of: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> DataFrame:
-    """(word, n): how often each word occurs in the ``text`` column, ``words_of`` giving words and counts of a batch."""
+    """(word, n): how often each word occurs in the ``text`` column, ``words_of`` giving words and counts of an array of texts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = words_of(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(counts, pa.int64())], names=["word", "n"])
+            parts = []
+            for part in text_slices(batch):
+                words, counts = words_of(part.column("text"))
+                parts.append(pa.table([words.cast(pa.string()), pa.array(counts, pa.int64())], names=["word", "n"]))
+            if parts:
+                found = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+                yield from found.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
 
     return docs.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
