@@ -15,6 +15,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from termlens.llm.word_counts import count_words, most_frequent, split_at_spaces
 
 #: Most words in the transducer.
 LEXICON_WORDS = 200_000
-#: Merged words that a task remembers.
+#: Merged pieces of words that a task remembers.
 _REMEMBERED = 200_000
 
 
@@ -55,6 +56,7 @@ class WordBpe:
         self.letters = byte_letters()
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(pattern)
+        self.merged: dict[str, list[int]] = {}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         size = max([*self.ids.values(), *self.special.values()]) + 1
         self.tokens = np.full(size, "", dtype=object)
@@ -71,7 +73,11 @@ class WordBpe:
                 # One letter at a time: a final capital sigma gets no other small letter.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                 for piece in self.pieces.findall(plain):
-                    ids += self._merge([self.letters[b] for b in piece.encode()])
+                    if piece not in self.merged:
+                        if len(self.merged) >= _REMEMBERED:
+                            self.merged.clear()
+                        self.merged[piece] = self._merge([self.letters[b] for b in piece.encode()])
+                    ids += self.merged[piece]
         return ids
 
     def _merge(self, parts: list[str]) -> list[int]:
@@ -120,6 +126,11 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return split_at_spaces(pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
 
 
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several stretches of an array, one stretch after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _word_totals(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words, codes, _ = _words(texts)
     return words, np.bincount(codes, minlength=len(words))
@@ -158,23 +169,22 @@ class BpeCodec:
         out = docs.select(*kept).schema.add("ids", "binary")
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lexicon, bpe, merged = Transducer(SparkFiles.get(file_name)), WordBpe(tokenizer_file), {}
+            lexicon, bpe = Transducer(SparkFiles.get(file_name)), WordBpe(tokenizer_file)
             for batch in (part for b in batches for part in text_slices(b)):
                 words, codes, before = _words(batch.column("text"))
                 index = lexicon.find(words)
-                ids = np.empty(len(words), dtype=object)
-                for i, at in enumerate(index.tolist()):
-                    if at >= 0:
-                        ids[i] = lexicon.ids_at(at).tobytes()
-                rare = np.flatnonzero(index < 0)
-                for i, word in zip(rare.tolist(), words.take(pa.array(rare)).to_pylist()):
-                    if word not in merged:
-                        if len(merged) >= _REMEMBERED:
-                            merged.clear()
-                        merged[word] = np.array(bpe.encode_word(word), dtype="<u4").tobytes()
-                    ids[i] = merged[word]
-                texts = [b"".join(ids[codes[a:b]]) for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.binary())], names=out.names)
+                known, rare = np.flatnonzero(index >= 0), np.flatnonzero(index < 0)
+                merged = [bpe.encode_word(word) for word in words.take(pa.array(rare)).to_pylist()]
+                # The ids of all different words in one array: first those of known words, then those of the rest.
+                starts, sizes = lexicon.starts[index[known]], np.zeros(len(words), dtype=np.int64)
+                sizes[known], sizes[rare] = lexicon.starts[index[known] + 1] - starts, [len(m) for m in merged]
+                flat = np.concatenate([lexicon.ids[_spread(starts, sizes[known])], np.fromiter(chain(*merged), np.int32)])
+                first = np.zeros(len(words), dtype=np.int64)
+                first[np.concatenate([known, rare])] = np.cumsum(np.concatenate([[0], sizes[known], sizes[rare]]))[:-1]
+                ids = flat[_spread(first[codes], sizes[codes])].astype("<u4")
+                ends = 4 * np.concatenate([[0], np.cumsum(sizes[codes])])[before]
+                texts = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), texts.cast(pa.binary())], names=out.names)
 
         return docs.select(*kept).mapInArrow(run, out)
 
