@@ -32,7 +32,7 @@ from termlens.llm.word_counts import count_words, most_frequent, split_at_spaces
 #: Most words in the transducer.
 LEXICON_WORDS = 200_000
 #: Merged pieces of words that a task remembers.
-_REMEMBERED = 200_000
+_REMEMBERED = 100_000
 
 
 def byte_letters() -> list[str]:

@@ -51,7 +51,7 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(texts)
     data = LOWER[data].astype(np.uint32)
     counts = np.zeros(len(texts) * BUCKETS, dtype=np.int64)
-    step = 1 << 22
+    step = 1 << 18
     for low in range(0, max(0, len(data) - 2), step):
         part = data[low:low + step + 2]
         bucket = ((part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(20)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 18
 _powers: dict[int, np.ndarray] = {}
 
 #: Space and the control characters tab to carriage return.
