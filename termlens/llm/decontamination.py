@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.storage import written
-from termlens.llm.text_arrays import combine, span_hashes, text_bytes, word_hashes, word_spans
+from termlens.llm.text_arrays import combine, span_hashes, text_bytes, text_slices, word_hashes, word_spans
 
 #: Template words in a window.
 WINDOW = 8
@@ -67,7 +67,7 @@ def _windows(known: np.ndarray | None):
     """Rows of (id, position, window, slots) for each template window, or for those whose hash is ``known``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
+            for part in text_slices(batch):
                 template, slots, before = templates(part.column("text"))
                 windows = combine(template, WINDOW)
                 at = np.arange(len(windows))

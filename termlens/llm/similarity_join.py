@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from termlens.llm.components import connected_components
 from termlens.llm.signature_tree import linked_groups
 from termlens.llm.storage import key_runs, written
-from termlens.llm.text_arrays import mix, shingle_sets
+from termlens.llm.text_arrays import mix, shingle_sets, text_slices
 
 #: MinHash values joined in one key.
 ROWS_PER_KEY = 5
@@ -45,8 +45,7 @@ def _signatures(width: int, percent: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for part in text_slices(batch):
                 sets = shingle_sets(part.column("text"), width)
                 sizes = np.array([len(s) for s in sets], dtype=np.int64)
                 full = np.flatnonzero(sizes)

@@ -43,13 +43,18 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def text_slices(batch: pa.RecordBatch, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices whose ``text`` holds ``most_bytes`` together, or that have a single longer one."""
+def text_slices(batch: pa.RecordBatch, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose ``text`` holds ``most_bytes`` together, or that have a single longer one.
+
+    After each slice the memory that Arrow keeps for reuse goes back to the
+    system, as workers live on between tasks, beside the JVM.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     low = 0
     while low < len(ends):
         high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + most_bytes, side="right")))
         yield batch.slice(low, high - low)
+        pa.default_memory_pool().release_unused()
         low = high
 
 

@@ -83,20 +83,22 @@ def weigh(text: str, automaton: ahocorasick.Automaton) -> float:
     return sum(hits.values()) / np.log(len(text) + 100)
 
 
-def _beginnings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = (Counter(), Counter())
-    for batch in batches:
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = set(_WORD.findall(fold(text or "")))
-            counts[toxic].update({w[:n] for w in words for n in range(3, min(len(w), 12) + 1)})
-    for toxic, own in enumerate(counts):
-        terms = list(own)
+def _beginnings(among: frozenset[str] | None = None):
+    """Rows of (term, n): texts with a word that begins with the term, for all terms or those ``among`` them."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in (part for b in batches for part in text_slices(b)):
+            for text in batch.column("text").to_pylist():
+                words = set(_WORD.findall(fold(text or "")))
+                found = {w[:n] for w in words for n in range(3, min(len(w), 12) + 1)}
+                counts.update(found if among is None else found & among)
+        terms = list(counts)
         for at in range(0, len(terms), 100_000):
             part = terms[at:at + 100_000]
-            n = pa.array([own[t] for t in part], pa.int64())
-            none = pa.array(np.zeros(len(part), np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), *((none, n) if toxic else (n, none))],
-                                             names=["term", "clean", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), pa.array([counts[t] for t in part], pa.int64())],
+                                             names=["term", "n"])
+
+    return run
 
 
 def _choose(hits: list[list[int]], terms: list[str], clean: np.ndarray, least_docs: int) -> list[int]:
@@ -145,14 +147,21 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_candidat
     if not n_clean or not n_toxic:
         return Lexicon({}, exceptions)
     odds = F.log((F.col("toxic") + 0.1) / (n_toxic + 0.2) / ((F.col("clean") + 0.5) / (n_clean + 1)))
-    terms = (sample.mapInArrow(_beginnings, "term string, clean bigint, toxic bigint")
-             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+    def counted(toxic: int, among: frozenset[str] | None = None) -> DataFrame:
+        return (sample.where(F.col("toxic") == toxic).select("text").mapInArrow(_beginnings(among), "term string, n bigint")
+                .groupBy("term").agg(F.sum("n").alias("toxic" if toxic else "clean")))
+
+    # Clean texts are searched only for what enough toxic ones hold.
+    common = written(counted(1).where(F.col("toxic") >= least_docs), "toxic-beginnings")
+    among = frozenset(common.select("term").toArrow().column("term").to_pylist())
+    terms = (common.join(counted(0, among), "term", "left").fillna(0, "clean")
              .withColumn("weight", odds).where(F.col("toxic") - 5 * F.col("clean") >= least_docs)
              .orderBy(F.expr("5 * clean - toxic"), F.desc(F.length("term")), "term").limit(max_candidates).toPandas())
     number = {t: i for i, t in enumerate(terms.term)}
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for b in batches for part in text_slices(b)):
             words = (set(_WORD.findall(fold(t or ""))) for t in batch.column("text").to_pylist())
             hits = [sorted({number[w[:n]] for w in own for n in range(3, min(len(w), 12) + 1) if w[:n] in number}) for own in words]
             yield pa.RecordBatch.from_arrays([pa.array(hits, pa.list_(pa.int32()))], names=["hits"])
@@ -164,7 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_candidat
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
-        for batch in batches:
+        for batch in (part for b in batches for part in text_slices(b)):
             sums = [weigh(t or "", automaton) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(sums, pa.float64()), batch.column("toxic")], names=["x", "toxic"])
 
