@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.config import DEFAULT_NUM_FEATURES
+from termlens.config import DEFAULT_NUM_FEATURES, MIN_TOKEN_CHARS
 from termlens.functions.hashing import term_bucket
 from termlens.functions.text import tokens
 
@@ -21,9 +21,10 @@ def token_buckets(token_array: Column, num_features: int = DEFAULT_NUM_FEATURES)
     return F.transform(token_array, lambda t: term_bucket(t, num_features))
 
 
-def distinct_buckets(text: Column | str, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
+def distinct_buckets(text: Column | str, num_features: int = DEFAULT_NUM_FEATURES,
+                     min_chars: int = MIN_TOKEN_CHARS) -> Column:
     """Distinct buckets of a corpus line; each distinct term is hashed once."""
-    return F.array_distinct(token_buckets(F.array_distinct(tokens(text)), num_features))
+    return F.array_distinct(token_buckets(F.array_distinct(tokens(text, min_chars)), num_features))
 
 
 def with_bucket_counts(df: DataFrame, key: str, text: str = "text", out: str = "counts",

@@ -19,6 +19,7 @@ LEADING_CONTROL = r"^[\x00-\x20]*"
 QUOTE_PREFIX = ">"
 MARKUP_PREFIX = "<"
 ATTRIBUTION_PREFIX = "On"
+DROP_PREFIXES = (QUOTE_PREFIX, MARKUP_PREFIX, ATTRIBUTION_PREFIX)
 # Characters kept by the cleaner; everything else becomes one space.
 NON_ALNUM = "[^a-zA-Z0-9]"
 
@@ -58,7 +59,7 @@ def is_attribution_line(line: Column | str) -> Column:
     return starts_after_control(line, ATTRIBUTION_PREFIX)
 
 
-def is_dropped_line(line: Column | str, drop_prefixes=(QUOTE_PREFIX, MARKUP_PREFIX, ATTRIBUTION_PREFIX)) -> Column:
+def is_dropped_line(line: Column | str, drop_prefixes=DROP_PREFIXES) -> Column:
     """A line that the cleaner removes: one of ``drop_prefixes`` after leading control characters."""
     cond = None
     for p in drop_prefixes:
@@ -67,7 +68,7 @@ def is_dropped_line(line: Column | str, drop_prefixes=(QUOTE_PREFIX, MARKUP_PREF
     return cond if cond is not None else F.lit(False)
 
 
-def kept_lines(lines: Column | str, drop_prefixes=(QUOTE_PREFIX, MARKUP_PREFIX, ATTRIBUTION_PREFIX)) -> Column:
+def kept_lines(lines: Column | str, drop_prefixes=DROP_PREFIXES) -> Column:
     """The lines of an array that survive quote, markup and attribution filtering."""
     return F.filter(_col(lines), lambda ln: ~is_dropped_line(ln, drop_prefixes))
 

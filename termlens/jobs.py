@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, REPORT_PROBES, fresh_dir, materialize
@@ -21,6 +21,7 @@ from termlens.functions.text import code_points, replace_non_alnum, tokens
 from termlens.operators import features as feat
 from termlens.operators import mail as mailops
 from termlens.operators import model as mdl
+from termlens.operators import search
 from termlens.operators import sketches
 from termlens.operators import vectors as vec
 from termlens.plans import ingest as ing
@@ -135,6 +136,12 @@ def quarantined_messages(spark, d):
     return spark.read.parquet(path).select("fetch_id", "mailbox_id", "uid", "reason")
 
 
+def replay_quarantined_mail(spark, d):
+    """Retry quarantined mail with unknown charsets read as UTF-8, and append what now yields a document."""
+    bad = ing.quarantine(_decoded(spark, d, keep_raw=True))
+    return ing.replay_quarantined(spark, fresh_dir(spark, "replayed-mail"), bad)
+
+
 def run_ingest_stats(spark, d):
     return ing.ingest_stats(_decoded(spark, d))
 
@@ -151,6 +158,10 @@ def legacy_corpus_lines(spark, d):
     return legacy.legacy_lines(table(spark, d, "mail_raw"))
 
 
+def migrate_legacy_corpus(spark, d):
+    return legacy.migrate_corpus(spark, table(spark, d, "corpus_docs"), fresh_dir(spark, "migrated-corpus"))
+
+
 # ------------------------------------------------------------------ ingest into the corpus
 
 def _seeded_corpus(spark, d, name):
@@ -192,6 +203,16 @@ def recent_mail_model(spark, d):
     return mdl.relevance_from_window(received, window)
 
 
+def international_mail_model(spark, d):
+    """The model of fetched mail that keeps words of all languages, and lines that start with Only or Once."""
+    bodies = mailops.drop_empty_bodies(mailops.with_body(
+        mail_io.parse_mime(table(spark, d, "mail_raw").select("fetch_id", "fetched_at", "raw"))), ("fetch_id", "fetched_at"))
+    docs = materialize(mailops.with_clean_text(bodies, drop_prefixes=(">", "<", "On "), strip=r"[^\p{L}\p{M}\p{N}]").select(
+        "fetch_id", "fetched_at", "text"))
+    window = mdl.window_docs(docs, keys=("fetched_at", "fetch_id"), id_col="fetch_id")
+    return mdl.relevance_from_window(docs, window, min_chars=1)
+
+
 def folder_models(spark, d):
     outcomes = _decoded(spark, d).where(F.col("reason").isNull())
     docs = materialize(outcomes.select("mailbox_id", "fetched_at", "fetch_id", "text"))
@@ -381,6 +402,11 @@ def top_terms(spark, d):
     return mdl.top_terms(mdl.window_docs(docs), mdl.relevance_vector(docs))
 
 
+def search_documents(spark, d):
+    """The ten documents in which each probe term or phrase weighs most."""
+    return search.search_documents(_corpus(spark, d), table(spark, d, "probe_terms"))
+
+
 def probe_scores(spark, d):
     model = mdl.relevance_vector(_corpus(spark, d))
     return mdl.term_scores(table(spark, d, "probe_terms"), model).select("probe_id", "term", "idx", "score")

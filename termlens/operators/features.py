@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.config import DEFAULT_NUM_FEATURES
-from termlens.functions.features import distinct_buckets, token_buckets, with_bucket_counts
+from termlens.config import DEFAULT_NUM_FEATURES, MAX_BROADCAST_KEYS, MIN_TOKEN_CHARS
+from termlens.functions.features import distinct_buckets, token_buckets
 from termlens.functions.hashing import term_bucket
 from termlens.functions.text import lowercase, split_spaces, tokens
 
@@ -41,12 +41,6 @@ def term_index(docs: DataFrame, text: str = "text", num_features: int = DEFAULT_
     return terms.select("term", term_bucket("term", num_features).alias("idx"))
 
 
-def with_counts(docs: DataFrame, text: str = "text", num_features: int = DEFAULT_NUM_FEATURES,
-                out: str = "counts") -> DataFrame:
-    """Add each document's sparse count vector ``array<struct<idx, tf>>``."""
-    return with_bucket_counts(docs, "doc_id", text, out, num_features)
-
-
 def hashed_tf(docs: DataFrame, key: str = "doc_id", text: str = "text",
               num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(key, idx, tf)``: raw token count per document and bucket, colliding terms summed."""
@@ -62,17 +56,18 @@ def document_count(docs: DataFrame) -> DataFrame:
 
 def bucket_document_frequency(docs: DataFrame, text: str = "text",
                               num_features: int = DEFAULT_NUM_FEATURES,
-                              only_buckets: DataFrame | None = None) -> DataFrame:
+                              only_buckets: DataFrame | None = None,
+                              min_chars: int = MIN_TOKEN_CHARS) -> DataFrame:
     """``(idx, df)``: documents holding at least one token of each bucket.
 
     With ``only_buckets`` (a table with column ``idx``) the count is limited to
     those buckets before the shuffle. That table holds at most
     ``num_features`` rows and is broadcast when that bound is small.
     """
-    pairs = docs.select(F.explode(distinct_buckets(text, num_features)).alias("idx"))
+    pairs = docs.select(F.explode(distinct_buckets(text, num_features, min_chars)).alias("idx"))
     if only_buckets is not None:
         keep = only_buckets.select("idx")
-        if num_features <= (1 << 22):
+        if num_features <= MAX_BROADCAST_KEYS:
             keep = F.broadcast(keep)
         pairs = pairs.join(keep, "idx", "left_semi")
     return pairs.groupBy("idx").agg(F.count(F.lit(1)).alias("df"))
@@ -107,7 +102,7 @@ def tfidf(docs: DataFrame, key: str = "doc_id", text: str = "text",
     that bound is small; otherwise both sides are shuffled on ``idx``.
     """
     weights = idf(docs, text, num_features).select("idx", "idf")
-    if num_features <= (1 << 22):
+    if num_features <= MAX_BROADCAST_KEYS:
         weights = F.broadcast(weights)
     tf = hashed_tf(docs, key, text, num_features)
     return tf.join(weights, "idx").select(

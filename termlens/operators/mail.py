@@ -14,13 +14,16 @@ failed to decode.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.text import (
+    DROP_PREFIXES,
+    NON_ALNUM,
     flatten_lines,
     is_attribution_line,
-    is_dropped_line,
     is_markup_line,
     is_quoted_line,
     kept_lines,
@@ -62,14 +65,14 @@ def select_body(bodies: DataFrame, key: str = "fetch_id") -> DataFrame:
     return bodies.where("has_body").select(key, "part_no", "body", "read_error")
 
 
-def drop_undecodable(bodies: DataFrame, key: str = "fetch_id") -> DataFrame:
-    """``(key, body)`` of messages whose body selection read no undecodable part."""
-    return bodies.where(F.col("has_body") & ~F.col("read_error")).select(key, "body")
+def drop_undecodable(bodies: DataFrame, keys: Sequence[str] = ("fetch_id",)) -> DataFrame:
+    """``(*keys, body)`` of messages whose body selection read no undecodable part."""
+    return bodies.where(F.col("has_body") & ~F.col("read_error")).select(*keys, "body")
 
 
-def drop_empty_bodies(bodies: DataFrame, key: str = "fetch_id") -> DataFrame:
-    """``(key, body)`` of decodable messages whose body is not empty; white space stays."""
-    return drop_undecodable(bodies, key).where(F.col("body").isNotNull() & (F.col("body") != ""))
+def drop_empty_bodies(bodies: DataFrame, keys: Sequence[str] = ("fetch_id",)) -> DataFrame:
+    """``(*keys, body)`` of decodable messages whose body is not empty; white space stays."""
+    return drop_undecodable(bodies, keys).where(F.col("body").isNotNull() & (F.col("body") != ""))
 
 
 def with_outcome(bodies: DataFrame) -> DataFrame:
@@ -85,12 +88,17 @@ def with_outcome(bodies: DataFrame) -> DataFrame:
 
 
 def with_clean_text(bodies: DataFrame, body: str = "body", empty_placeholder: str = "",
-                    text: str = "text", n_lines: str = "n_lines") -> DataFrame:
-    """Add the surviving-line count and the one-line cleaned text of each body."""
-    staged = bodies.withColumn("_kept", kept_lines(split_lines(body)))
+                    text: str = "text", n_lines: str = "n_lines", drop_prefixes: Sequence[str] = DROP_PREFIXES,
+                    strip: str = NON_ALNUM) -> DataFrame:
+    """Add the surviving-line count and the one-line cleaned text of each body.
+
+    Lines that start with one of ``drop_prefixes`` go, and each character that
+    the regular expression ``strip`` matches becomes a space.
+    """
+    staged = bodies.withColumn("_kept", kept_lines(split_lines(body), drop_prefixes))
     kept = F.col("_kept")
     return staged.withColumn(n_lines, F.size(kept).cast("int")).withColumn(
-        text, F.when(F.size(kept) == 0, F.lit(empty_placeholder)).otherwise(replace_non_alnum(flatten_lines(kept)))
+        text, F.when(F.size(kept) == 0, F.lit(empty_placeholder)).otherwise(replace_non_alnum(flatten_lines(kept), strip))
     ).drop("_kept")
 
 
@@ -112,10 +120,6 @@ def drop_attribution(lines: DataFrame) -> DataFrame:
     return lines.where(~is_attribution_line("line"))
 
 
-def drop_all_marked(lines: DataFrame) -> DataFrame:
-    return lines.where(~is_dropped_line("line"))
-
-
 def flattened(bodies: DataFrame, key: str = "fetch_id", body: str = "body") -> DataFrame:
     """``(key, n_lines, text)``: surviving lines joined by single spaces, ``""`` when none."""
     staged = bodies.select(key, kept_lines(split_lines(body)).alias("_kept"))
@@ -137,18 +141,3 @@ def message_layout(parsed: DataFrame) -> DataFrame:
         .when(first_type == "text/xml", F.lit("single_xml"))
         .otherwise(F.lit("single_other")),
     )
-
-
-def earliest_fetch_keys(mail: DataFrame) -> DataFrame:
-    """Per ``(mailbox_id, uid)``: the earliest fetch (by ``fetched_at``, then ``fetch_id``) and counts.
-
-    A plain aggregate with ``min`` over a struct: partial aggregation folds
-    re-fetches map-side, so a mailbox holding many rows is no hot spot.
-    """
-    return mail.groupBy("mailbox_id", "uid").agg(
-        F.min(F.struct("fetched_at", "fetch_id")).alias("_first"),
-        F.count(F.lit(1)).alias("n_fetches"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    ).select("mailbox_id", "uid", F.col("_first.fetch_id").alias("fetch_id"), "n_fetches",
-             "first_fetched_at", "last_fetched_at")

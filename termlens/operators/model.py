@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, MAX_BROADCAST_KEYS
+from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, MAX_BROADCAST_KEYS, MIN_TOKEN_CHARS
 from termlens.functions.features import token_buckets
 from termlens.functions.hashing import term_bucket
 from termlens.functions.text import fold_term, tokens
@@ -60,22 +60,24 @@ def window_docs(docs: DataFrame, n: int = DEFAULT_WINDOW_SIZE, latest: bool = Fa
 
 
 def window_bucket_counts(window: DataFrame, text: str = "text",
-                         num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+                         num_features: int = DEFAULT_NUM_FEATURES, min_chars: int = MIN_TOKEN_CHARS) -> DataFrame:
     """``(idx, wtf)``: tokens of the window documents per bucket."""
-    return (window.select(F.explode(token_buckets(tokens(text), num_features)).alias("idx"))
+    return (window.select(F.explode(token_buckets(tokens(text, min_chars), num_features)).alias("idx"))
             .groupBy("idx").agg(F.count(F.lit(1)).alias("wtf")))
 
 
 def relevance_from_window(docs: DataFrame, window: DataFrame, text: str = "text",
-                          num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+                          num_features: int = DEFAULT_NUM_FEATURES, min_chars: int = MIN_TOKEN_CHARS) -> DataFrame:
     """``(idx, weight)`` for a given window of ``docs``; IDF over all of ``docs``.
 
+    Tokens are longer than ``min_chars`` characters.
+
     Document frequencies are counted only for buckets the window holds (a
     table bounded by ``num_features``), which keeps the corpus-wide shuffle to
     those keys.
     """
-    wc = window_bucket_counts(window, text, num_features)
-    freq = bucket_document_frequency(docs, text, num_features, only_buckets=wc)
+    wc = window_bucket_counts(window, text, num_features, min_chars)
+    freq = bucket_document_frequency(docs, text, num_features, only_buckets=wc, min_chars=min_chars)
     n_docs = document_count(docs).scalar()
     return wc.join(freq, "idx").select(
         F.col("idx").cast("int").alias("idx"),

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termlens.config import materialize
 from termlens.operators.mail import message_layout, with_body, with_clean_text, with_outcome
 from termlens.operators.ordering import with_positions
 from termlens.sources import corpus as corpus_io
@@ -25,13 +26,13 @@ MAIL_KEYS = ["fetch_id", "run_id", "mailbox_id", "uid", "internal_date", "fetche
 
 
 def decode_fetches(mail: DataFrame, empty_placeholder: str = "", keep_raw: bool = False,
-                   with_layout: bool = False) -> DataFrame:
+                   with_layout: bool = False, replacement_charset: str | None = None) -> DataFrame:
     """One outcome row per fetch: keys, ``reason`` (NULL for documents), ``body``, ``n_lines``, ``text``."""
     cols = [c for c in MAIL_KEYS if c in mail.columns] + ["raw"]
     src = mail.select(*cols)
     if keep_raw:
         src = src.withColumn("_raw_copy", F.col("raw"))
-    parsed = parse_mime(src, "raw")
+    parsed = parse_mime(src, "raw", replacement_charset)
     if with_layout:
         parsed = message_layout(parsed)
     bodies = with_outcome(with_body(parsed))
@@ -89,6 +90,28 @@ def quarantine(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("reason").isNotNull()).select(*cols)
 
 
+def replay_quarantined(spark: SparkSession, root: str, quarantined: DataFrame, replacement_charset: str = "utf-8",
+                       empty_placeholder: str = "") -> DataFrame:
+    """Retry quarantined fetches (with ``raw``), reading unknown charsets as ``replacement_charset``.
+
+    Below ``root``, recovered documents are appended to the corpus table as
+    one batch, in fetch order, unless an earlier replay appended them; a new
+    version of the table ``quarantine`` holds the fetches that still fail.
+    Returns ``(fetch_id, old_reason, new_reason, text)`` for every fetch.
+    """
+    old = quarantined.select("fetch_id", F.col("reason").alias("old_reason"))
+    retried = materialize(decode_fetches(quarantined.drop("reason"), empty_placeholder, keep_raw=True,
+                                         replacement_charset=replacement_charset))
+    recovered = retried.where(F.col("reason").isNull()).select("fetch_id", "text")
+    stored = corpus_io.read_corpus(spark, root)
+    if "fetch_id" in stored.columns:
+        recovered = recovered.join(stored.select("fetch_id"), "fetch_id", "left_anti")
+    if not recovered.isEmpty():
+        corpus_io.append_batch(spark, root, recovered, ["fetch_id"])
+    corpus_io.write_version(spark, f"{root}/quarantine", quarantine(retried))
+    return old.join(retried.select("fetch_id", F.col("reason").alias("new_reason"), "text"), "fetch_id")
+
+
 def write_quarantine(quarantined: DataFrame, path: str) -> None:
     """Append quarantined fetches with their raw bytes for inspection and replay."""
     quarantined.write.mode("append").parquet(path)

@@ -11,11 +11,12 @@ and tokens are artefacts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.ordering import with_positions
 from termlens.plans.ingest import decode_fetches
+from termlens.sources.corpus import read_corpus, write_batches
 
 LEGACY_PLACEHOLDER = "null"
 
@@ -59,3 +60,36 @@ def legacy_lines(mail: DataFrame) -> DataFrame:
         "run_id", "position", (F.col("position") - F.col("_first")).alias("line_no"),
         prefix.alias("prefix_hex"), F.when(is_first, glued).otherwise(F.col("text")).alias("text"))
 
+
+def sound_corpus(corpus: DataFrame) -> DataFrame:
+    """``(position, doc_id, batch_id, text)``: a historical corpus ``(doc_id, batch_id, text)`` without its defects.
+
+    Length prefixes (U+FFFD and one more character) go from the first document
+    of each batch, and the word ``null`` that stands for an empty document
+    becomes empty, as does NULL. A batch whose documents then equal those of an
+    earlier batch, one by one, is left out. Positions are dense, in doc_id order.
+    """
+    places = with_positions(corpus.select("batch_id", "doc_id"), ["batch_id", "doc_id"], "_place")
+    firsts = places.groupBy("batch_id").agg(F.min("_place").alias("_first"))
+    places = places.join(firsts, "batch_id").select("doc_id", (F.col("_place") - F.col("_first")).alias("_line"))
+    text = F.coalesce("text", F.lit(""))
+    text = F.when(F.col("_line") == 0, F.regexp_replace(text, "(?s)^(?:\ufffd.?)+", "")).otherwise(text)
+    repaired = corpus.select("doc_id", "batch_id", "text").join(places, "doc_id").withColumn("text", text).withColumn(
+        "text", F.when(F.col("text") == LEGACY_PLACEHOLDER, F.lit("")).otherwise(F.col("text")))
+
+    # Sums over digests of (line, text) tell batches apart without gathering their texts.
+    digest = F.sha2(F.concat_ws(":", F.col("_line").cast("string"), F.sha2("text", 256)), 256)
+    sums = [f"_sum{k}" for k in range(4)]
+    batches = repaired.select("batch_id", digest.alias("_digest")).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *(F.sum(F.conv(F.substring("_digest", 15 * k + 1, 15), 16, 10).cast("decimal(20,0)")).alias(s) for k, s in enumerate(sums)))
+    kept = batches.groupBy("_n", *sums).agg(F.min("batch_id").alias("batch_id")).select("batch_id")
+    remaining = repaired.join(kept, "batch_id", "left_semi").select("doc_id", "batch_id", "text")
+    positions = with_positions(remaining.select("doc_id"), ["doc_id"])
+    return remaining.join(positions, "doc_id").select("position", "doc_id", "batch_id", "text")
+
+
+def migrate_corpus(spark: SparkSession, corpus: DataFrame, root: str) -> DataFrame:
+    """Write :func:`sound_corpus` as a new corpus table at ``root``, which later appends extend, and read it back."""
+    write_batches(spark, root, sound_corpus(corpus).withColumn("batch_no", F.col("batch_id")))
+    return read_corpus(spark, root).select("position", "doc_id", "batch_id", "text")

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE
+from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, MAX_BROADCAST_KEYS
 from termlens.functions.features import distinct_buckets, token_buckets
 from termlens.functions.hashing import term_bucket
 from termlens.functions.text import tokens
 from termlens.operators.features import idf_column
 from termlens.operators.model import window_docs
 from termlens.operators.ordering import with_positions
-from termlens.sources.corpus import table_exists
 
 
 def model_history(corpus: DataFrame, n: int = DEFAULT_WINDOW_SIZE, key: str = "doc_id",
@@ -43,7 +42,7 @@ def model_history(corpus: DataFrame, n: int = DEFAULT_WINDOW_SIZE, key: str = "d
            .groupBy(batch, "idx").agg(F.count(F.lit(1)).alias("_wtf")))
     entry = wtf.join(batches.select(batch, "_r"), batch).groupBy("idx").agg(F.min("_r").alias("_r0"))
     delta = (corpus.select(batch, F.explode(distinct_buckets(text, num_features)).alias("idx"))
-             .join(F.broadcast(entry.select("idx")) if num_features <= (1 << 22) else entry.select("idx"),
+             .join(F.broadcast(entry.select("idx")) if num_features <= MAX_BROADCAST_KEYS else entry.select("idx"),
                    "idx", "left_semi")
              .groupBy(batch, "idx").agg(F.count(F.lit(1)).alias("_df")))
     n_batches = batches.agg(F.count(F.lit(1))).scalar()
@@ -139,7 +138,3 @@ def compact_df_deltas(spark: SparkSession, root: str, state_path: str) -> DataFr
         F.col("idx").cast("int"), F.col("df").cast("bigint"), n_docs.cast("bigint").alias("n_docs"))
     state.write.mode("overwrite").parquet(state_path)
     return spark.read.parquet(state_path)
-
-
-def has_deltas(spark: SparkSession, root: str) -> bool:
-    return table_exists(spark, f"{root}/df_deltas")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import binascii
-import codecs
 import email
 import email.errors
 import email.policy
@@ -79,18 +78,21 @@ def _decode_base64(data: bytes) -> bytes | None:
 
 
 def _charset_known(charset: str) -> bool:
+    """Whether ``charset`` names a text encoding that Python has."""
     try:
-        codecs.lookup(charset)
+        b"a".decode(charset, "replace")
         return True
-    except LookupError:
+    except (LookupError, ValueError):
         return False
 
 
-def decode_part(part) -> tuple[str | None, str | None]:
-    """Decoded text and error of one ``text/*`` part."""
+def decode_part(part, replacement_charset: str | None = None) -> tuple[str | None, str | None]:
+    """Decoded text and error of one ``text/*`` part; unknown charsets are read as ``replacement_charset`` if given."""
     charset = part.get_content_charset() or "us-ascii"
     if not _charset_known(charset):
-        return None, UNKNOWN_CHARSET
+        if replacement_charset is None:
+            return None, UNKNOWN_CHARSET
+        charset = replacement_charset
     cte = str(part.get("content-transfer-encoding", "")).strip().lower()
     if cte == "base64":
         raw = part.get_payload(decode=False)
@@ -106,7 +108,7 @@ def decode_part(part) -> tuple[str | None, str | None]:
     return payload.decode(charset, errors="replace"), None
 
 
-def parse_message(raw: bytes) -> tuple[bool, list[dict]]:
+def parse_message(raw: bytes, replacement_charset: str | None = None) -> tuple[bool, list[dict]]:
     """Top-level parts of one message; nested multiparts and attached messages stay one unopened part."""
     msg = email.message_from_bytes(raw, policy=email.policy.compat32)
     if any(isinstance(d, email.errors.CloseBoundaryNotFoundDefect) for d in msg.defects):
@@ -124,7 +126,7 @@ def parse_message(raw: bytes) -> tuple[bool, list[dict]]:
         text, error = (None, None)
         if ctype.startswith("text/"):
             try:
-                text, error = decode_part(part)
+                text, error = decode_part(part, replacement_charset)
             except (LookupError, UnicodeError, ValueError):
                 text, error = None, UNKNOWN_CHARSET
         out.append({"part_no": len(out), "content_type": ctype,
@@ -132,7 +134,7 @@ def parse_message(raw: bytes) -> tuple[bool, list[dict]]:
     return multipart, out
 
 
-def _parse_batches(raw_col: str):
+def _parse_batches(raw_col: str, replacement_charset: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raws = batch.column(batch.schema.get_field_index(raw_col)).to_pylist()
@@ -142,7 +144,7 @@ def _parse_batches(raw_col: str):
                     flags.append(None)
                     parts.append(None)
                     continue
-                multipart, ps = parse_message(raw)
+                multipart, ps = parse_message(raw, replacement_charset)
                 flags.append(multipart)
                 parts.append(ps)
             cols = [batch.column(i) for i in range(batch.num_columns) if batch.schema.names[i] != raw_col]
@@ -153,10 +155,11 @@ def _parse_batches(raw_col: str):
     return run
 
 
-def parse_mime(messages: DataFrame, raw_col: str = "raw") -> DataFrame:
+def parse_mime(messages: DataFrame, raw_col: str = "raw", replacement_charset: str | None = None) -> DataFrame:
     """Replace ``raw_col`` by ``is_multipart`` and ``parts`` (array of decoded top-level parts).
 
-    NULL or empty raw gives NULL for both. Select only the columns needed
+    NULL or empty raw gives NULL for both. Text in an unknown charset is an
+    error, or is read as ``replacement_charset`` if that is given. Select only the columns needed
     downstream first: every input column passes through Python.
     """
     fields = [f for f in messages.schema.fields if f.name != raw_col]
@@ -164,7 +167,7 @@ def parse_mime(messages: DataFrame, raw_col: str = "raw") -> DataFrame:
         T.StructField("is_multipart", T.BooleanType()),
         T.StructField("parts", T.ArrayType(PART_TYPE)),
     ])
-    return messages.mapInArrow(_parse_batches(raw_col), schema)
+    return messages.mapInArrow(_parse_batches(raw_col, replacement_charset), schema)
 
 
 def mime_parts(messages: DataFrame, key: str = "fetch_id", raw_col: str = "raw") -> DataFrame:

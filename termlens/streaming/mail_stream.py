@@ -103,11 +103,18 @@ def compact_frequencies(spark: SparkSession, corpus_root: str) -> None:
 
 
 def publish_model(spark: SparkSession, corpus_root: str, model_root: str, n: int = DEFAULT_WINDOW_SIZE,
-                  num_features: int = DEFAULT_NUM_FEATURES) -> str:
-    """Rebuild the model from document frequencies and the corpus window, publish it as the newest version."""
+                  num_features: int = DEFAULT_NUM_FEATURES, latest: bool = False) -> str:
+    """Rebuild the model from document frequencies and the corpus window, publish it as the newest version.
+
+    The window is the first ``n`` documents of the corpus or, with ``latest``,
+    the last ones by ``(fetched_at, fetch_id)``, however their rows arrived.
+    """
     n_docs = spark.read.parquet(f"{corpus_root}/doc_counts").agg(F.sum("n_docs")).scalar()
-    corpus = corpus_io.read_corpus(spark, corpus_root).select("position", "text")
-    window = mdl.window_docs(corpus, n, False, ("position",))
+    corpus = corpus_io.read_corpus(spark, corpus_root)
+    if latest:  # documents from before the stream have no arrival time and sort before all others
+        window = mdl.window_docs(corpus, n, True, ("arrived_at", "fetch_id", "position"), id_col="position")
+    else:
+        window = mdl.window_docs(corpus.select("position", "text"), n, False, ("position",))
     wc = mdl.window_bucket_counts(window, "text", num_features)
     freq = current_frequencies(spark, corpus_root).join(wc.select("idx"), "idx", "left_semi")
     model = wc.join(freq, "idx").select(
@@ -117,10 +124,12 @@ def publish_model(spark: SparkSession, corpus_root: str, model_root: str, n: int
 
 def start_refresh_stream(spark: SparkSession, source: str, schema, corpus_root: str, model_root: str,
                          checkpoint: str, first_batch_no: int, trigger: str | None = None,
-                         max_files: int | None = None, n: int = DEFAULT_WINDOW_SIZE, compact_every: int = 20):
+                         max_files: int | None = None, n: int = DEFAULT_WINDOW_SIZE, compact_every: int = 20,
+                         latest: bool = False):
     """Start the stream that appends new mail to the corpus and publishes a model per micro-batch.
 
     Every ``compact_every`` micro-batches the stored deltas are compacted.
+    With ``latest`` the model's window moves on with every batch.
     """
     def each(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
@@ -130,7 +139,7 @@ def start_refresh_stream(spark: SparkSession, source: str, schema, corpus_root:
         write_df_deltas(s, corpus_root, docs, "batch_no")
         if (epoch_id + 1) % compact_every == 0:
             compact_frequencies(s, corpus_root)
-        publish_model(s, corpus_root, model_root, n)
+        publish_model(s, corpus_root, model_root, n, latest=latest)
 
     writer = _reader(spark, source, schema, max_files).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint)
