@@ -19,9 +19,8 @@ from termlens.llm.storage import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: null text, or no letter in it."""
-    found = language_id.identify_languages(docs, language_id.fit(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    """Drop documents without a letter, and long ones in none of the languages that the labelled documents have."""
+    return language_id.identify_languages(docs, language_id.fit(docs)).where("recognized").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from four fifths of them; the rest is held out."""
     docs = table(spark, tables_dir, "documents").withColumn("held_out", F.coalesce(fold_of(F.col("doc_id"), 5) == 0, F.lit(False)))
     model = language_id.fit(docs.where("NOT held_out"))
-    return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text", "recognized")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

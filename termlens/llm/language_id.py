@@ -26,6 +26,8 @@ BUCKETS = 4096
 EVIDENCE = 100
 #: Below this lead of the best over the second-best language a text is ambiguous.
 CLEAR_LEAD = 0.2
+#: Below this share of its language's usual evidence a trigram speaks, on average, for no known language.
+LEAST_LIKENESS = 0.2
 
 
 def codewords(n_languages: int, max_bits: int = 31) -> np.ndarray:
@@ -66,23 +68,35 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a column for each code bit: the log odds that a trigram speaks for 1."""
+    """``weights`` has a column for each code bit: the log odds that a trigram speaks for 1.
+
+    ``usual`` has the mean log odds of each language's own trigrams as rows.
+    """
 
     languages: tuple[str, ...]
     codes: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
+
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the language, its score, its lead over the second-best, and whether the text is in no known language.
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index of the language, its score, and its lead over the second-best."""
+        The last is told only of texts with EVIDENCE trigrams: they have no
+        clear lead, or resemble even the best language too little.
+        """
         counts = trigram_counts(texts)
         total = counts.sum(axis=1)
-        margins = counts @ self.weights / np.maximum(1, total)[:, None] * np.minimum(total, EVIDENCE)[:, None]
+        means = counts @ self.weights / np.maximum(1, total)[:, None]
+        margins = means * np.minimum(total, EVIDENCE)[:, None]
         losses = np.logaddexp(0, -self.codes[None] * margins[:, None]).sum(axis=2)
         chances = np.exp(losses.min(axis=1, keepdims=True) - losses)
         chances /= chances.sum(axis=1, keepdims=True)
         ranked = np.sort(chances, axis=1)
         second = ranked[:, -2] if len(self.languages) > 1 else 0.0
-        return chances.argmax(axis=1), ranked[:, -1], ranked[:, -1] - second
+        best, lead = chances.argmax(axis=1), ranked[:, -1] - second
+        usual = self.usual[best]
+        unlike = (means * usual).sum(axis=1) < LEAST_LIKENESS * (usual * usual).sum(axis=1)
+        return best, ranked[:, -1], lead, (total >= EVIDENCE) & (unlike | (lead < CLEAR_LEAD))
 
 
 def fit(labelled: DataFrame, max_rows: int = 20_000) -> LanguageModel:
@@ -114,30 +128,35 @@ def fit(labelled: DataFrame, max_rows: int = 20_000) -> LanguageModel:
     rates = rates / np.maximum(1e-9, rates.sum(axis=1, keepdims=True)) + 0.1 / BUCKETS
     codes = codewords(len(languages))
     weights = np.array([np.log(rates[bit > 0].mean(axis=0) / rates[bit < 0].mean(axis=0)) for bit in codes.T])
-    return LanguageModel(languages, codes, weights.reshape(-1, BUCKETS).T)
+    weights = weights.reshape(-1, BUCKETS).T
+    return LanguageModel(languages, codes, weights, rates @ weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with lang_pred, score (0 to 1) and ambiguous, judged by ``text`` alone.
+    """``docs`` with lang_pred, score (0 to 1), ambiguous and recognized, judged by ``text`` alone.
 
     A null text, or one without a letter, is ``und`` with score 0; so is every
-    text if the model knows no language. Columns of these names are replaced.
+    text if the model knows no language. ``recognized`` is false for texts
+    without a letter and for those long enough to tell that they are in no
+    known language, or in several. Columns of these names are replaced.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                known = np.array(part.column("_letters").to_pylist(), dtype=bool) & bool(model.languages)
-                best, score, lead = (model.predict(part.column("text")) if model.languages
-                                     else (np.zeros(part.num_rows, int), np.zeros(part.num_rows), np.zeros(part.num_rows)))
+                letters = np.array(part.column("_letters").to_pylist(), dtype=bool)
+                known = letters & bool(model.languages)
+                best, score, lead, foreign = (model.predict(part.column("text")) if model.languages
+                                              else np.zeros((4, part.num_rows), dtype=int))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), pa.array(names[np.where(known, best, -1)], pa.string()),
-                     pa.array(np.where(known, score, 0.0)), pa.array(known & (lead < CLEAR_LEAD))], names=out.names)
+                     pa.array(np.where(known, score, 0.0)), pa.array(known & (lead < CLEAR_LEAD)),
+                     pa.array(letters & (foreign == 0))], names=out.names)
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous", "_letters")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous", "recognized", "_letters")]
     out = docs.select(*kept).schema
-    for name, kind in (("lang_pred", "string"), ("score", "double"), ("ambiguous", "boolean")):
+    for name, kind in (("lang_pred", "string"), ("score", "double"), ("ambiguous", "boolean"), ("recognized", "boolean")):
         out = out.add(name, kind)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.select(*kept, letters.alias("_letters")).mapInArrow(run, out)
