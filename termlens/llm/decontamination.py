@@ -1,10 +1,10 @@
 """Find benchmark items in documents, also with other numbers, names and units.
 
 Texts become templates: each number, name and unit of measure is replaced by a
-typed placeholder. Windows of template words are joined by hash. Windows that
-match at one alignment must also agree on their slots: each value of the item
-stands for one value of the document and the other way round, as it does when
-a question was asked again with other values.
+typed placeholder. Windows of template words are joined by hash. Windows with
+the item's own values always count. Those with other values must agree with the
+rest of their alignment: each value of the item stands for one value of the
+document, as it does when a question was asked again with other values.
 """
 
 from __future__ import annotations
@@ -94,8 +94,8 @@ def _windows(known: np.ndarray | None):
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, matched_windows, item_windows, reworded) for each item found in a document.
 
-    An item counts as found if LEAST_WINDOWS different windows of it match with
-    consistent slots; ``reworded`` tells that some slot has another value. Items
+    An item counts as found if LEAST_WINDOWS different windows of it match, with
+    its own values or consistent other ones; ``reworded`` tells that some slot has another value. Items
     of fewer words than 13 can't be found. Null and empty texts, and items without id, match nothing.
     Repeated rows of either table count once. Further columns are ignored.
     """
@@ -112,13 +112,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                        F.col("slots").alias("item_slots"))
     pairs = (found.join(F.broadcast(own) if small else own, "window")
              .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-             .agg(F.collect_set("item_position").alias("windows"),
-                  F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("slots")))
-    consistent = F.expr("size(slots) = size(array_distinct(slots.item_slots)) AND size(slots) = size(array_distinct(slots.slots))")
+             .agg(F.collect_set(F.struct("item_position", F.arrays_zip("item_slots", "slots").alias("slots"))).alias("windows"))
+             .withColumn("slots", F.expr("array_distinct(flatten(windows.slots))")))
+    # Changed slots whose item value has another value elsewhere in the alignment.
+    torn = F.expr("""filter(slots, s -> s.item_slots != s.slots AND size(slots) > size(array_distinct(slots.item_slots))
+                            AND exists(slots, o -> o.item_slots = s.item_slots AND o.slots != s.slots))""")
+    agreeing = F.transform(F.array(torn), lambda t: F.filter("windows", lambda w: ~F.arrays_overlap(w.slots, t)))[0]  # torn is computed once
+    pairs = pairs.withColumn("windows", agreeing.item_position)
+    changed = F.expr("size(windows) > 0 AND exists(slots, s -> s.item_slots != s.slots)")
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("item_windows"))
-    return (pairs.where(consistent).groupBy("doc_id", "item_id")
+    return (pairs.groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("bigint").alias("matched_windows"),
-                 F.max(F.expr("exists(slots, s -> s.item_slots != s.slots)")).alias("reworded"))
+                 F.max(changed).alias("reworded"))
             .where(F.col("matched_windows") >= LEAST_WINDOWS)
             .join(sizes, "item_id")
             .select("doc_id", "item_id", "matched_windows", "item_windows", "reworded"))

@@ -114,10 +114,21 @@ def test_benchmark_items_are_found_with_other_values(spark, monkeypatch, broadca
     plain = "Two trains leave the same station at the same time and drive apart with 50 and 70 miles an hour, how far apart are they?"
     texts = {1: f"Before it. {item} After it.", 2: item.replace("12", "15").replace("Anna", "Clara"), 3: plain.upper(),
              4: item.replace("12", "15", 1), 5: "A text about something else that is long enough to hold several windows of words.",
-             6: " ".join(item.split()[:9]), 7: None, 8: ""}
+             6: " ".join(item.split()[:9]), 7: None, 8: "", 9: item.replace("12", "15", 1).replace("12", "16").replace("Anna", "Clara", 1)}
     docs = spark.createDataFrame([*texts.items(), (1, texts[1])], DOCS).withColumn("item_id", F.lit("clash"))
     items = spark.createDataFrame([(10, item), (10, item), (13, plain), (11, None), (12, "Too short."), (None, "x")], "item_id bigint, text string")
     found = {r.doc_id: r for r in benchmark_matches(docs, items).collect()}
-    assert {i: r.item_id for i, r in found.items()} == {1: 10, 2: 10, 3: 13}
+    # 4 holds 15 unchanged words in a row; in 9 all windows but a few have a value that stands for two.
+    assert {i: r.item_id for i, r in found.items()} == {1: 10, 2: 10, 3: 13, 4: 10}
     assert found[2].reworded and not found[1].reworded
     assert benchmark_matches(docs, items.limit(0)).count() == 0
+
+
+def test_copies_are_found_though_equal_values_differ_or_different_ones_become_equal(spark):
+    # Made-up questions.
+    same = "A slow train on the old line by the sea covers 60 km in 60 minutes, so how long does it need for the whole way to the town at the other end?"
+    other = "If a box holds 3 red and 5 green balls, and you draw one without a look into it, how likely is it that the ball is a red one?"
+    docs = spark.createDataFrame([(1, same.replace("60 minutes", "45 minutes")), (2, other.replace("3", "4").replace("5", "4"))], DOCS)
+    items = spark.createDataFrame([(1, same), (2, other)], "item_id bigint, text string")
+    found = {r.doc_id: (r.item_id, r.reworded) for r in benchmark_matches(docs, items).collect()}
+    assert found == {1: (1, True), 2: (2, True)}
