@@ -24,6 +24,11 @@ from termlens.llm.text_arrays import combine, span_hashes, text_bytes, text_slic
 WINDOW = 8
 #: Windows that must match: 13 words in a row.
 LEAST_WINDOWS = 6
+#: Items of fewer words have shorter windows, so that one changed word leaves enough of them.
+SHORT_ITEM = 21
+SHORT_WINDOW = 5
+#: Items of fewer words can't be found.
+LEAST_WORDS = 13
 #: Up to so many benchmark windows are sent to all tasks; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1 << 20
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams kilogram kilograms ounce ounces "
@@ -63,30 +68,39 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return template, np.where(number | name | unit, values, np.uint64(0)), before
 
 
-def _windows(known: np.ndarray | None):
-    """Rows of (id, position, window, slots) for each template window, or for those whose hash is ``known``."""
+def _windows(known: np.ndarray | None = None, widths: tuple[int, ...] = ()):
+    """Rows of (id, position, window, slots, words) for each template window, or for those whose hash is ``known``.
+
+    Windows have all ``widths``, or, without any, the one that suits a benchmark
+    item of the text's length. ``words`` is that length.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 template, slots, before = templates(part.column("text"))
-                windows = combine(template, WINDOW)
-                at = np.arange(len(windows))
-                text = np.searchsorted(before, at, side="right") - 1
-                keep = at + WINDOW <= before[text + 1]
-                if known is not None and len(known):
-                    found = np.searchsorted(known, windows)
-                    found[found == len(known)] = 0
-                    keep &= known[found] == windows
-                at, text = at[keep], text[keep]
-                for low in range(0, len(at), 100_000):
-                    a, t = at[low:low + 100_000], text[low:low + 100_000]
-                    values = slots[a[:, None] + np.arange(WINDOW)]
-                    filled = values != 0
-                    lists = np.concatenate([[0], np.cumsum(filled.sum(axis=1))]).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(pa.array(t)), pa.array(a - before[t]), pa.array(windows[a].view(np.int64)),
-                         pa.ListArray.from_arrays(pa.array(lists), pa.array(values[filled].view(np.int64)))],
-                        names=["id", "position", "window", "slots"])
+                words = np.diff(before)
+                for width in widths or (WINDOW, SHORT_WINDOW):
+                    windows = combine(template, width)
+                    at = np.arange(len(windows))
+                    text = np.searchsorted(before, at, side="right") - 1
+                    keep = at + width <= before[text + 1]
+                    if not widths:
+                        suits = (words >= LEAST_WORDS) & ((words < SHORT_ITEM) == (width == SHORT_WINDOW))
+                        keep &= suits[text]
+                    if known is not None and len(known):
+                        found = np.searchsorted(known, windows)
+                        found[found == len(known)] = 0
+                        keep &= known[found] == windows
+                    at, text = at[keep], text[keep]
+                    for low in range(0, len(at), 100_000):
+                        a, t = at[low:low + 100_000], text[low:low + 100_000]
+                        values = slots[a[:, None] + np.arange(width)]
+                        filled = values != 0
+                        lists = np.concatenate([[0], np.cumsum(filled.sum(axis=1))]).astype(np.int32)
+                        yield pa.RecordBatch.from_arrays(
+                            [part.column("id").take(pa.array(t)), pa.array(a - before[t]), pa.array(windows[a].view(np.int64)),
+                             pa.ListArray.from_arrays(pa.array(lists), pa.array(values[filled].view(np.int64))), pa.array(words[t])],
+                            names=["id", "position", "window", "slots", "words"])
 
     return run
 
@@ -94,20 +108,22 @@ def _windows(known: np.ndarray | None):
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, matched_windows, item_windows, reworded) for each item found in a document.
 
-    An item counts as found if LEAST_WINDOWS different windows of it match, with
-    its own values or consistent other ones; ``reworded`` tells that some slot has another value. Items
+    An item counts as found if enough different windows of it match, with its own
+    values or consistent other ones: 13 words in a row always suffice, and in items
+    of fewer than SHORT_ITEM words so does all but one word; ``reworded`` tells that some slot has another value. Items
     of fewer words than 13 can't be found. Null and empty texts, and items without id, match nothing.
     Repeated rows of either table count once. Further columns are ignored.
     """
-    schema = "id bigint, position bigint, window bigint, slots array<bigint>"
+    schema = "id bigint, position bigint, window bigint, slots array<bigint>, words bigint"
     items = written(benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()
-                    .mapInArrow(_windows(None), schema), "benchmark-windows")
+                    .mapInArrow(_windows(), schema), "benchmark-windows")
     hashes = items.select("window").distinct()
     small = hashes.count() <= BROADCAST_WINDOWS and items.count() <= BROADCAST_WINDOWS
     known = np.sort(np.array([r.window for r in hashes.collect()], dtype=np.int64).view(np.uint64)) if small else None
     if known is not None and not len(known):
         docs = docs.limit(0)
-    found = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").mapInArrow(_windows(known), schema)
+    widths = (WINDOW, SHORT_WINDOW) if items.where(F.col("words") < SHORT_ITEM).limit(1).count() else (WINDOW,)
+    found = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").mapInArrow(_windows(known, widths), schema)
     own = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window",
                        F.col("slots").alias("item_slots"))
     pairs = (found.join(F.broadcast(own) if small else own, "window")
@@ -120,10 +136,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     agreeing = F.transform(F.array(torn), lambda t: F.filter("windows", lambda w: ~F.arrays_overlap(w.slots, t)))[0]  # torn is computed once
     pairs = pairs.withColumn("windows", agreeing.item_position)
     changed = F.expr("size(windows) > 0 AND exists(slots, s -> s.item_slots != s.slots)")
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("item_windows"))
+    # A changed word spoils SHORT_WINDOW of a short item's windows.
+    needed = F.when(F.col("words") < SHORT_ITEM, F.least(F.col("words") + 1 - 2 * SHORT_WINDOW, F.lit(LEAST_WORDS + 1 - SHORT_WINDOW))).otherwise(LEAST_WINDOWS)
+    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("item_windows"), F.min(needed).alias("needed"))
     return (pairs.groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("bigint").alias("matched_windows"),
                  F.max(changed).alias("reworded"))
-            .where(F.col("matched_windows") >= LEAST_WINDOWS)
-            .join(sizes, "item_id")
+            .join(sizes, "item_id").where("matched_windows >= needed")
             .select("doc_id", "item_id", "matched_windows", "item_windows", "reworded"))

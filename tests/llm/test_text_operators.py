@@ -132,3 +132,13 @@ def test_copies_are_found_though_equal_values_differ_or_different_ones_become_eq
     items = spark.createDataFrame([(1, same), (2, other)], "item_id bigint, text string")
     found = {r.doc_id: (r.item_id, r.reworded) for r in benchmark_matches(docs, items).collect()}
     assert found == {1: (1, True), 2: (2, True)}
+
+
+@pytest.mark.parametrize("n_words", [13, 15, 17, 20, 21, 24])
+def test_copies_with_one_changed_word_are_found(spark, n_words):
+    words = "what would happen to the tides if our moon were twice as heavy but stayed just as far away from us all".split()
+    words = (words + ["every", "single", "day"])[:n_words]
+    copies = [(i, " ".join(["so", *words[:i], "changed", *words[i + 1:], "then"])) for i in range(n_words)]
+    half = [(99, " ".join(words[:n_words // 2] + ["and", "something", "else"]))]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    assert {r.doc_id for r in benchmark_matches(spark.createDataFrame(copies + half, DOCS), items).collect()} == set(range(n_words))
