@@ -30,9 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep of each group of similar documents the one with the smallest doc_id."""
-    copies = written(jaccard_components(docs).where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep of each group of similar documents the one with the smallest doc_id, and one row of those that share it."""
+    keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = jaccard_components(keyed.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    ids = keyed.select("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("rank"))
+    kept = written(groups.join(ids, "_row").groupBy("component_id").agg(F.min("rank")._row.alias("_row")).select("_row"), "distinct-documents")
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,3 +24,13 @@ def test_language_stage_drops_texts_in_no_known_language(spark):
     assert kept(one_language, corpus_pipeline.keep_known_languages) == list(range(1, 20, 2))
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert kept(unlabelled, corpus_pipeline.keep_known_languages) == list(range(22))
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    # Made-up texts.
+    first, second = " ".join(f"word{i}" for i in range(40)), " ".join(f"other{i}" for i in range(40))
+    rows = [(3, first), (3, first), (2, first), (None, first), (5, second), (2, second), (7, "alone"), (None, None), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], DOCS)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in found.collect()) == [(0, ""), (0, "no id"), (2, second), (2, first), (7, "alone")]
