@@ -2,7 +2,7 @@
 
 Equal vectors are merged first. Each remaining one lives in the cell of its
 nearest centroid and also visits every cell whose centroid is nearly as near,
-so that pairs on either side of a border meet. Within a cell, blocks of bounded
+so that all pairs on either side of a border meet. Within a cell, blocks of bounded
 size are multiplied; a task returns link counts and the links that connect a
 group, never all pairs.
 """
@@ -22,8 +22,6 @@ from termlens.llm.storage import hashed_sample, key_runs, written
 #: Vectors in a block, and aimed at in a cell.
 BLOCK = 4096
 MAX_CELLS = 4096
-#: A vector visits cells whose centroid's cosine is at most so much below its own centroid's.
-REACH = 0.25
 
 
 def fit_centroids(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
@@ -48,21 +46,31 @@ def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _place(centroids: np.ndarray):
-    """Each vector's own cell and the cells that it visits."""
+def _place(centroids: np.ndarray, threshold: float):
+    """Each vector's own cell and the cells that it visits.
+
+    For linked unit vectors a and b in the cells of centroids p and q, the leads
+    of the own centroids, a(p - q) and b(q - p), add up to (a - b)(p - q), at most
+    |a - b| |p - q|. So one of them is at most half of that, and that vector
+    visits the other's cell. |a - b| follows from the threshold.
+    """
+    half = np.sqrt(max(0.0, 2 - 2 * threshold)) / 2
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = _matrix(batch.column("v")) @ centroids.T
-            home = near.argmax(axis=1)
-            visits = near >= near.max(axis=1, keepdims=True) - REACH
-            rows, cells = np.nonzero(visits)
-            lists = np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(home.astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(lists), pa.array(cells.astype(np.int32)))],
-                names=[*batch.schema.names, "home", "visits"])
+            for at in range(0, batch.num_rows, 2048):
+                part = batch.slice(at, 2048)
+                near = _matrix(part.column("v")) @ centroids.T
+                home = near.argmax(axis=1)
+                apart = np.sqrt(np.maximum(0, 2 - 2 * (centroids[home] @ centroids.T)))
+                visits = near.max(axis=1, keepdims=True) - near <= half * apart + 1e-9
+                visits[np.arange(len(home)), home] = True
+                cells = np.nonzero(visits)[1]
+                lists = np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(home.astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(lists), pa.array(cells.astype(np.int32)))],
+                    names=[*part.schema.names, "home", "visits"])
 
     return run
 
@@ -164,7 +172,7 @@ def _links_of_length(classes: DataFrame, threshold: float, sample_rows: int) ->
     picked = hashed_sample(classes.select("first_id", "v"), "first_id", sample_rows).toArrow()
     centroids = fit_centroids(_matrix(picked.column("v")), min(MAX_CELLS, max(1, total // BLOCK)))
     placed = written(classes.select("v", "first_id", "copies").mapInArrow(
-        _place(centroids), "v array<double>, first_id bigint, copies bigint, home int, visits array<int>"), "vector-cells")
+        _place(centroids, threshold), "v array<double>, first_id bigint, copies bigint, home int, visits array<int>"), "vector-cells")
     visitors = placed.withColumn("cell", F.explode("visits"))
     sizes = (visitors.groupBy("cell").agg(F.count("*").alias("n"), F.sum((F.col("home") == F.col("cell")).cast("int")).alias("own"))
              .select("cell", F.greatest(F.lit(1), F.ceil(F.col("n") / BLOCK)).cast("int").alias("visitor_blocks"),

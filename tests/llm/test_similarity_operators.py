@@ -102,3 +102,14 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch):
         count, group = (linked[i].sum(), want[i]) if i < len(vectors) else (0, i)
         assert (row.n_links, row.component_id, row.kept) == (count, group, i == group)
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_meet_across_the_border_of_opposite_cells(spark, monkeypatch):
+    at = lambda *degrees: np.stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))], axis=1)
+    monkeypatch.setattr("termlens.llm.embedding_dedup.BLOCK", 2)
+    monkeypatch.setattr("termlens.llm.embedding_dedup.fit_centroids", lambda sample, cells: at(0, 170))
+    for threshold, apart in ((0.95, 18), (0.7, 45)):
+        vectors = at(85 - apart / 2, 85 + apart / 2, 250, 251).tolist()
+        table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+        found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table, threshold).collect()}
+        assert found == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2)}
