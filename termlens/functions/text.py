@@ -131,7 +131,7 @@ def strip_control(text: Column | str) -> Column:
 def fold_term(term: Column | str) -> Column:
     """Fold a search term the way documents are tokenised: lowercase, trimmed."""
     term = _col(term)
-    return F.when(term.isNull(), F.lit(None)).otherwise(strip_control(F.lower(term)))
+    return F.when(term.isNull(), F.lit(None)).otherwise(strip_control(lowercase(term)))
 
 
 def code_points(text: Column | str) -> Column:

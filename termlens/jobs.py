@@ -165,8 +165,9 @@ def migrate_legacy_corpus(spark, d):
 # ------------------------------------------------------------------ ingest into the corpus
 
 def _seeded_corpus(spark, d, name):
+    """A new corpus table that begins with the stored documents, which stay where they are."""
     root = fresh_dir(spark, name)
-    ing.seed_corpus(spark, root, _corpus(spark, d))
+    corpus_io.register_table(spark, root, f"{d}/corpus_docs.parquet")
     return root
 
 
@@ -453,7 +454,7 @@ def _vectors(spark, d):
 def validate_vectors(spark, d):
     checked = vec.with_problem(_vectors(spark, d))
     path = fresh_dir(spark, "vector-quarantine")
-    checked.where(~F.col("valid")).drop("valid").write.parquet(path)
+    checked.where(~F.col("valid")).drop("valid", "problem").write.parquet(path)
     return checked.select("vec_id", "valid", "problem")
 
 

@@ -8,7 +8,7 @@ all its entries in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, MAX_BROADCAST_KEYS
@@ -32,10 +32,11 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
 def pairwise_sums(vectors: DataFrame, key: str = "vec_id") -> DataFrame:
     """Valid vectors ranked by ``key`` from 0; ranks 2k and 2k+1 are added as pair k.
 
-    An odd last vector is left out. Pairing groups hold two rows each.
+    An odd last vector is left out. ``key`` must be unique: only keys are sorted
+    and numbered, and the vectors then follow them into groups of two.
     """
-    ranked = with_positions(valid_vectors(vectors).select(key, "size", "indices", "values"), [key], "_rank")
-    sides = ranked.withColumn("pair_no", F.floor(F.col("_rank") / 2).cast("bigint")).withColumn(
+    valid = valid_vectors(vectors).select(key, "size", "indices", "values")
+    sides = valid.join(with_positions(valid.select(key), [key], "_rank"), key).withColumn("pair_no", F.floor(F.col("_rank") / 2).cast("bigint")).withColumn(
         "_side", (F.col("_rank") % 2).cast("int"))
     vec = F.struct("size", "indices", "values")
     pairs = sides.groupBy("pair_no").agg(
@@ -71,6 +72,10 @@ def unpack(vectors: DataFrame, key: str = "vec_id") -> DataFrame:
 REPAIRABLE = ["unsorted", "repeated_index"]
 
 
+def _fixable() -> Column:
+    return F.col("problem").isin(REPAIRABLE) & ~F.exists("values", lambda v: v.isNull() | F.isnan(v))
+
+
 def repair(vectors: DataFrame) -> DataFrame:
     """Valid vectors unchanged and fixable ones repaired: ``(vec_id, size, indices, values, repaired)``.
 
@@ -78,9 +83,7 @@ def repair(vectors: DataFrame) -> DataFrame:
     are sorted by index and entries sharing an index are summed.
     """
     checked = with_problem(vectors)
-    ok = checked.where(F.col("problem").isNull() | (
-        F.col("problem").isin(REPAIRABLE)
-        & ~F.exists("values", lambda v: v.isNull() | F.isnan(v))))
+    ok = checked.where(F.col("problem").isNull() | _fixable())
     staged = ok.withColumn("_stage_sorted", F.array_sort(entries("indices", "values")))
     merged = with_merged_runs(staged, "_stage_sorted", "_m")
     new_idx = F.transform("_m", lambda e: e["idx"])
@@ -96,9 +99,7 @@ def repair(vectors: DataFrame) -> DataFrame:
 def unrepairable(vectors: DataFrame) -> DataFrame:
     """Stored vectors that :func:`repair` rejects, unchanged, with their problem."""
     checked = with_problem(vectors)
-    fixable = checked.where(F.col("problem").isNull() | (
-        F.col("problem").isin(REPAIRABLE) & ~F.exists("values", lambda v: v.isNull() | F.isnan(v))))
-    return checked.join(fixable.select("vec_id"), "vec_id", "left_anti")
+    return checked.where(F.col("problem").isNotNull() & ~F.coalesce(_fixable(), F.lit(False)))
 
 
 def sum_by_kind(vectors: DataFrame) -> DataFrame:

@@ -103,9 +103,7 @@ def replay_quarantined(spark: SparkSession, root: str, quarantined: DataFrame, r
     retried = materialize(decode_fetches(quarantined.drop("reason"), empty_placeholder, keep_raw=True,
                                          replacement_charset=replacement_charset))
     recovered = retried.where(F.col("reason").isNull()).select("fetch_id", "text")
-    stored = corpus_io.read_corpus(spark, root)
-    if "fetch_id" in stored.columns:
-        recovered = recovered.join(stored.select("fetch_id"), "fetch_id", "left_anti")
+    recovered = recovered.join(corpus_io.read_corpus(spark, root).select("fetch_id"), "fetch_id", "left_anti")
     if not recovered.isEmpty():
         corpus_io.append_batch(spark, root, recovered, ["fetch_id"])
     corpus_io.write_version(spark, f"{root}/quarantine", quarantine(retried))
@@ -174,14 +172,6 @@ def run_health(runs: DataFrame, mail: DataFrame, documents: DataFrame) -> DataFr
                     F.coalesce("n_refetched", F.lit(0)).cast("bigint").alias("n_refetched")))
 
 
-def seed_corpus(spark: SparkSession, root: str, corpus_docs: DataFrame) -> None:
-    """Create a corpus table from an existing ``(doc_id, batch_id, text)`` corpus, one batch per batch id.
-
-    Positions are dense ranks of ``doc_id``; all batches are written by one job.
-    """
-    corpus_io.append_batches(spark, root, corpus_docs.select("doc_id", "batch_id", "text"), "batch_id", ["doc_id"])
-
-
 def ingest_to_corpus(spark: SparkSession, root: str, mail: DataFrame, runs: DataFrame,
                      outcomes: DataFrame | None = None, empty_placeholder: str = "") -> DataFrame:
     """Append every fetched document after the existing corpus, one batch per fetch run.
@@ -193,26 +183,25 @@ def ingest_to_corpus(spark: SparkSession, root: str, mail: DataFrame, runs: Data
     outcomes = outcomes if outcomes is not None else decode_fetches(mail, empty_placeholder)
     positions = fetch_positions(mail, runs, base)
     rows = ingest_rows(outcomes, positions)
-    batches = run_batches(mail, runs, next_batch).checkpoint()  # one row per fetch run
-    batch_nos = [r["batch_no"] for r in batches.select("batch_no").collect()]
-    corpus_io.write_batches(spark, root, rows.join(batches, "run_id"), batch_nos=batch_nos)
+    batches = materialize(run_batches(mail, runs, next_batch))  # one row per fetch run
+    corpus_io.write_batches(spark, root, rows.join(batches, "run_id"), _named(batches))
     appended = corpus_io.read_corpus(spark, root).where(F.col("batch_no") >= next_batch)
     return appended.select("fetch_id", "run_id", "position", "text")
 
 
-def _staged(spark: SparkSession, path: str, build, partition_by: str | None = None) -> DataFrame:
-    """A table written once below the corpus folder and reused on restart.
+def _named(batches: DataFrame) -> DataFrame:
+    return batches.select("batch_no", F.concat(F.lit("run:"), F.col("run_id").cast("string")).alias("batch_key"))
 
-    A marker table is written after the table itself, so an interrupted
-    write is redone rather than read.
-    """
-    if not corpus_io.table_exists(spark, f"{path}_complete"):
-        df = build()
-        writer = (df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by
-                  else df.write)
-        writer.mode("overwrite").parquet(path)
-        spark.createDataFrame([(path,)], "path STRING").write.mode("overwrite").parquet(f"{path}_complete")
-    return spark.read.parquet(path)
+
+TAKEN = "fetch_id BIGINT, round BIGINT"
+NUMBERED = "run_id BIGINT, batch_no BIGINT, round BIGINT"
+STAGED = "fetch_id BIGINT, run_id BIGINT, position BIGINT, text STRING, n_lines INT, batch_no BIGINT"
+STEPS = "round BIGINT, step STRING"
+
+
+def _add_round(df: DataFrame, path: str, round_no: int) -> None:
+    """Write a round's rows into its own folder, replacing what an interrupted attempt left there."""
+    df.write.mode("overwrite").parquet(f"{path}/round={round_no}")
 
 
 def ingest_in_batches(spark: SparkSession, root: str, mail: DataFrame, runs: DataFrame,
@@ -220,47 +209,58 @@ def ingest_in_batches(spark: SparkSession, root: str, mail: DataFrame, runs: Dat
                       empty_placeholder: str = "") -> DataFrame:
     """Restartable ingest: one committed corpus batch per fetch run, each fetch ingested once.
 
-    Works in rounds. A round takes the fetches that no earlier round took,
-    decodes them once into a staged table partitioned by run, and fixes their
-    positions after the last committed document. Its batches are then written
-    and committed, up to ``batches_per_job`` in a job; a run without documents
-    is committed as an empty batch. A restart finishes the round that was
-    interrupted, from its staged tables, before it looks for new mail.
-    ``stop_after`` ends the ingest after that many newly committed batches, as
-    an interruption would. Returns all documents that the rounds appended.
+    Works in rounds. A round takes the fetches that no earlier round took, those
+    without a document included, decodes them once into a staged table
+    partitioned by run, and fixes their positions after the last committed
+    document. Its batches are then written and committed, up to
+    ``batches_per_job`` in a job; a run without documents is committed as an
+    empty batch. A restart finishes the round that was interrupted, from its
+    staged tables, before it looks for new mail. All rounds share their tables,
+    so a call costs the same however many there were. ``stop_after`` ends the
+    ingest after that many newly committed batches, as an interruption would.
+    Returns all documents that the rounds appended.
     """
+    folder = f"{root}/ingest"
+    steps = f"{folder}/steps"
+
+    def done(round_no: int, step: str) -> None:
+        spark.createDataFrame([(round_no, step)], STEPS).write.mode("append").parquet(steps)
+
     left = stop_after
-    round_no, first_batch = 0, None
     while left is None or left > 0:
-        folder = f"{root}/ingest_rounds/{round_no:06d}"
-        if not corpus_io.table_exists(spark, f"{folder}/fetches_complete"):
-            new = mail
-            for earlier in range(round_no):
-                taken = spark.read.parquet(f"{root}/ingest_rounds/{earlier:06d}/fetches")
-                new = new.join(taken, "fetch_id", "left_anti")
+        reached = corpus_io.stored_table(spark, steps, STEPS).groupBy().agg(
+            *(F.coalesce(F.max(F.when(F.col("step") == s, F.col("round"))), F.lit(-1)) for s in ("taken", "staged", "committed"))).first()
+        taken, staged, committed = reached
+        if taken == committed:  # no round is under way
+            earlier = corpus_io.stored_table(spark, f"{folder}/taken", TAKEN).where(F.col("round") <= taken)
+            new = mail.select("fetch_id").join(earlier, "fetch_id", "left_anti")
             if new.isEmpty():
                 break
-            _staged(spark, f"{folder}/fetches", lambda: new.select("fetch_id"))
-        fetches = mail.join(spark.read.parquet(f"{folder}/fetches"), "fetch_id", "left_semi")
-        next_batch, base = corpus_io.corpus_state(spark, root)
-        numbered = _staged(spark, f"{folder}/batches", lambda: run_batches(fetches, runs, next_batch))
-        staged = _staged(spark, f"{folder}/rows", lambda: ingest_rows(
-            decode_fetches(fetches, empty_placeholder), fetch_positions(fetches, runs, base)).join(numbered, "run_id"),
-            partition_by="batch_no")
-        if first_batch is None:
-            first_batch = numbered.agg(F.min("batch_no")).first()[0]
+            taken += 1
+            _add_round(new, f"{folder}/taken", taken)
+            done(taken, "taken")
+        rows_path = f"{folder}/rows/{taken}"
+        numbered = lambda: corpus_io.stored_table(spark, f"{folder}/batches", NUMBERED).where(F.col("round") == taken)
+        if staged < taken:
+            own = corpus_io.stored_table(spark, f"{folder}/taken", TAKEN).where(F.col("round") == taken)
+            fetches = mail.join(own, "fetch_id", "left_semi")
+            next_batch, base = corpus_io.corpus_state(spark, root)
+            _add_round(run_batches(fetches, runs, next_batch), f"{folder}/batches", taken)
+            rows = ingest_rows(decode_fetches(fetches, empty_placeholder), fetch_positions(fetches, runs, base))
+            (rows.join(numbered().select("run_id", "batch_no"), "run_id").hint("rebalance", "batch_no")
+             .write.mode("overwrite").partitionBy("batch_no").parquet(rows_path))
+            done(taken, "staged")
+        rows = corpus_io.stored_table(spark, rows_path, STAGED)
         while left is None or left > 0:
-            commits = corpus_io.committed_batches(spark, root)
-            pending = numbered if commits is None else numbered.join(commits.select("batch_no"), "batch_no", "left_anti")
-            group = pending.orderBy("batch_no").limit(min(batches_per_job, left or batches_per_job)).collect()
-            if not group:
+            pending = numbered().join(corpus_io.committed_batches(spark, root).select("batch_no"), "batch_no", "left_anti")
+            first = pending.agg(F.min("batch_no")).first()[0]  # batches are numbered without gaps and committed in order
+            if first is None:
+                done(taken, "committed")
                 break
-            numbers = [r["batch_no"] for r in group]
-            corpus_io.write_batches(spark, root, staged.where(F.col("batch_no").isin(numbers)), batch_nos=numbers,
-                                    batch_keys={r["batch_no"]: f"run:{r['run_id']}" for r in group})
-            left = None if left is None else left - len(group)
-        round_no += 1
-    appended = corpus_io.read_corpus(spark, root).where(F.col("batch_no") >= (first_batch or 0))
-    if first_batch is None:
-        appended = appended.where("false").withColumns({"fetch_id": F.lit(None).cast("bigint"), "run_id": F.lit(None).cast("bigint")})
-    return appended.select("fetch_id", "run_id", "position", "text")
+            size = min(batches_per_job, left or batches_per_job)
+            group = F.col("batch_no").between(first, first + size - 1)
+            here = pending.where(group)
+            left = None if left is None else left - here.count()
+            corpus_io.write_batches(spark, root, rows.where(group), _named(here))
+    ours = corpus_io.stored_table(spark, f"{folder}/batches", NUMBERED).select("batch_no")
+    return corpus_io.read_corpus(spark, root).join(ours, "batch_no", "left_semi").select("fetch_id", "run_id", "position", "text")

@@ -90,6 +90,10 @@ def sound_corpus(corpus: DataFrame) -> DataFrame:
 
 
 def migrate_corpus(spark: SparkSession, corpus: DataFrame, root: str) -> DataFrame:
-    """Write :func:`sound_corpus` as a new corpus table at ``root``, which later appends extend, and read it back."""
-    write_batches(spark, root, sound_corpus(corpus).withColumn("batch_no", F.col("batch_id")))
+    """Write :func:`sound_corpus` as a new corpus table at ``root``, which later appends extend, and read it back.
+
+    A batch that was left out is committed without documents.
+    """
+    batches = corpus.select(F.col("batch_id").alias("batch_no"), F.col("batch_id").cast("string").alias("batch_key")).distinct()
+    write_batches(spark, root, sound_corpus(corpus).withColumn("batch_no", F.col("batch_id")), batches)
     return read_corpus(spark, root).select("position", "doc_id", "batch_id", "text")

@@ -18,6 +18,7 @@ from termlens.functions.text import tokens
 from termlens.operators.features import idf_column
 from termlens.operators.model import window_docs
 from termlens.operators.ordering import with_positions
+from termlens.sources.corpus import stored_table
 
 
 def model_history(corpus: DataFrame, n: int = DEFAULT_WINDOW_SIZE, key: str = "doc_id",
@@ -130,6 +131,11 @@ def write_df_deltas(spark: SparkSession, root: str, corpus: DataFrame, batch: st
      .partitionBy(batch).parquet(f"{root}/doc_counts"))
 
 
+def df_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """The stored deltas ``(idx, df, batch_no)`` of a corpus table, also if no batch had a token."""
+    return stored_table(spark, f"{root}/df_deltas", "idx BIGINT, df BIGINT, batch_no BIGINT")
+
+
 def compact_df_deltas(spark: SparkSession, root: str, state_path: str) -> DataFrame:
     """Sum the stored deltas into a state table ``(idx, df, n_docs)`` and return it."""
     deltas = spark.read.parquet(f"{root}/df_deltas")

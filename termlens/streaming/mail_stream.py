@@ -27,7 +27,7 @@ from termlens.operators import model as mdl
 from termlens.operators.features import idf_column
 from termlens.operators.ordering import with_positions
 from termlens.plans.ingest import decode_fetches
-from termlens.plans.relevance import write_df_deltas
+from termlens.plans.relevance import df_deltas, write_df_deltas
 from termlens.sources import corpus as corpus_io
 
 
@@ -44,35 +44,47 @@ def _trigger(writer, trigger):
     return writer.trigger(processingTime=trigger or REFRESH_INTERVAL)
 
 
-def append_micro_batch(spark: SparkSession, root: str, batch: DataFrame, epoch_id: int,
-                       first_batch_no: int, empty_placeholder: str = "") -> int:
+def append_micro_batch(spark: SparkSession, root: str, batch: DataFrame, batch_key: str, empty_placeholder: str = "") -> int:
     """Append one micro-batch of fetches to the corpus table; returns its batch number.
 
-    Positions continue the corpus: a fetch's position is the corpus's next
-    position plus its rank by ``(fetched_at, fetch_id)`` among all fetches
-    of the micro-batch, so dropped fetches leave gaps. A replayed micro-batch
-    whose commit exists is not written again.
+    The arrival times of all its fetches, those without a document included, are
+    stored beside the documents. A replayed micro-batch whose commit exists is
+    not written again.
     """
-    key = f"epoch:{epoch_id}"
-    batch_no = first_batch_no + epoch_id
-    if key in corpus_io.committed_keys(spark, root):
-        return batch_no
-    _, base = corpus_io.corpus_state(spark, root)
-    keys = batch.select("fetch_id", "fetched_at")
-    ranked = with_positions(keys, ["fetched_at", "fetch_id"], "_rank")
-    n_input = batch.count()
-    outcomes = decode_fetches(batch, empty_placeholder).where(F.col("reason").isNull())
-    docs = outcomes.select("fetch_id", "run_id", F.col("fetched_at").alias("arrived_at"), "text", "n_lines").join(
-        ranked.select("fetch_id", (F.col("_rank") + F.lit(base)).alias("position")), "fetch_id")
-    corpus_io.write_batch(spark, root, docs, batch_no, key, next_position=base + n_input)
-    return batch_no
+    done = corpus_io.committed_batches(spark, root).where(F.col("batch_key") == batch_key).agg(F.max("batch_no")).first()[0]
+    if done is not None:
+        return done
+    batch_no, _ = corpus_io.corpus_state(spark, root)
+    batch.select("fetch_id", F.col("fetched_at").cast("timestamp").alias("arrived_at")).write.mode("overwrite").parquet(
+        f"{root}/arrivals/batch_no={batch_no}")
+    docs = decode_fetches(batch, empty_placeholder).where(F.col("reason").isNull()).withColumn(
+        "arrived_at", F.col("fetched_at").cast("timestamp"))
+    return corpus_io.append_batch(spark, root, docs, ["arrived_at", "fetch_id"], batch_key)
+
+
+def arrived_documents(spark: SparkSession, root: str) -> DataFrame:
+    """``(fetch_id, position, arrived_at, text)`` of all documents that streams appended.
+
+    A position is the fetch's rank by arrival time and id among all fetches,
+    after the documents that the corpus had otherwise. So it doesn't depend on how
+    the stream was split, or on the order in which files arrived.
+    """
+    commits = corpus_io.committed_batches(spark, root)
+    arrivals = corpus_io.stored_table(spark, f"{root}/arrivals", "fetch_id BIGINT, arrived_at TIMESTAMP, batch_no BIGINT").join(
+        commits.select("batch_no"), "batch_no", "left_semi")
+    streamed = arrivals.select("batch_no").distinct()
+    base = commits.join(streamed, "batch_no", "left_anti").agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
+    ranked = with_positions(arrivals.select("arrived_at", "fetch_id"), ["arrived_at", "fetch_id"], "_rank")
+    docs = corpus_io.read_corpus(spark, root, F.col("source").isNull()).join(streamed, "batch_no", "left_semi")
+    return docs.select("fetch_id", "arrived_at", "text").join(
+        ranked.select("fetch_id", (F.col("_rank") + base).alias("position")), "fetch_id").select("fetch_id", "position", "arrived_at", "text")
 
 
 def start_corpus_stream(spark: SparkSession, source: str, schema, corpus_root: str, checkpoint: str,
-                        first_batch_no: int, trigger: str | None = None, max_files: int | None = None):
+                        trigger: str | None = None, max_files: int | None = None):
     """Start the stream that appends newly fetched mail to the corpus table exactly once."""
     def each(batch: DataFrame, epoch_id: int) -> None:
-        append_micro_batch(batch.sparkSession, corpus_root, batch, epoch_id, first_batch_no)
+        append_micro_batch(batch.sparkSession, corpus_root, batch, f"{checkpoint}:{epoch_id}")
 
     writer = _reader(spark, source, schema, max_files).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint)
@@ -81,7 +93,7 @@ def start_corpus_stream(spark: SparkSession, source: str, schema, corpus_root: s
 
 def current_frequencies(spark: SparkSession, corpus_root: str) -> DataFrame:
     """``(idx, df)``: the compacted state plus every delta stored after it."""
-    deltas = spark.read.parquet(f"{corpus_root}/df_deltas")
+    deltas = df_deltas(spark, corpus_root)
     state = corpus_io.read_latest(spark, f"{corpus_root}/df_state")
     if state is None:
         return deltas.groupBy("idx").agg(F.sum("df").alias("df"))
@@ -96,7 +108,9 @@ def compact_frequencies(spark: SparkSession, corpus_root: str) -> None:
     A replayed batch rewrites its delta with the same values, so a state
     that already holds it stays right.
     """
-    through = spark.read.parquet(f"{corpus_root}/df_deltas").agg(F.max("batch_no")).first()[0]
+    through = df_deltas(spark, corpus_root).agg(F.max("batch_no")).first()[0]
+    if through is None:
+        return
     state = current_frequencies(spark, corpus_root).where(F.col("df") > 0).withColumn(
         "through_batch", F.lit(through).cast("bigint"))
     corpus_io.write_version(spark, f"{corpus_root}/df_state", state)
@@ -106,15 +120,14 @@ def publish_model(spark: SparkSession, corpus_root: str, model_root: str, n: int
                   num_features: int = DEFAULT_NUM_FEATURES, latest: bool = False) -> str:
     """Rebuild the model from document frequencies and the corpus window, publish it as the newest version.
 
-    The window is the first ``n`` documents of the corpus or, with ``latest``,
-    the last ones by ``(fetched_at, fetch_id)``, however their rows arrived.
+    The window is the first ``n`` documents or, with ``latest``, the last ones.
+    Documents from before the stream come first, the others follow by
+    ``(fetched_at, fetch_id)``, in whatever order their rows arrived. Only
+    batches that can hold the window are read.
     """
-    n_docs = spark.read.parquet(f"{corpus_root}/doc_counts").agg(F.sum("n_docs")).scalar()
-    corpus = corpus_io.read_corpus(spark, corpus_root)
-    if latest:  # documents from before the stream have no arrival time and sort before all others
-        window = mdl.window_docs(corpus, n, True, ("arrived_at", "fetch_id", "position"), id_col="position")
-    else:
-        window = mdl.window_docs(corpus.select("position", "text"), n, False, ("position",))
+    n_docs = corpus_io.committed_batches(spark, corpus_root).agg(F.sum("n_docs")).scalar()
+    near = corpus_io.by_arrival(spark, corpus_root, n, latest)
+    window = mdl.window_docs(near, n, latest, ("arrived_at", "fetch_id", "position"), id_col="position")
     wc = mdl.window_bucket_counts(window, "text", num_features)
     freq = current_frequencies(spark, corpus_root).join(wc.select("idx"), "idx", "left_semi")
     model = wc.join(freq, "idx").select(
@@ -123,7 +136,7 @@ def publish_model(spark: SparkSession, corpus_root: str, model_root: str, n: int
 
 
 def start_refresh_stream(spark: SparkSession, source: str, schema, corpus_root: str, model_root: str,
-                         checkpoint: str, first_batch_no: int, trigger: str | None = None,
+                         checkpoint: str, trigger: str | None = None,
                          max_files: int | None = None, n: int = DEFAULT_WINDOW_SIZE, compact_every: int = 20,
                          latest: bool = False):
     """Start the stream that appends new mail to the corpus and publishes a model per micro-batch.
@@ -133,9 +146,9 @@ def start_refresh_stream(spark: SparkSession, source: str, schema, corpus_root:
     """
     def each(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        batch_no = append_micro_batch(s, corpus_root, batch, epoch_id, first_batch_no)
+        batch_no = append_micro_batch(s, corpus_root, batch, f"{checkpoint}:{epoch_id}")
         # Rewritten on a replay too: the delta partition is replaced, never added twice.
-        docs = corpus_io.read_corpus(s, corpus_root).where(F.col("batch_no") == batch_no)
+        docs = corpus_io.read_corpus(s, corpus_root, F.col("batch_no") == batch_no)
         write_df_deltas(s, corpus_root, docs, "batch_no")
         if (epoch_id + 1) % compact_every == 0:
             compact_frequencies(s, corpus_root)

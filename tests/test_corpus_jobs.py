@@ -69,10 +69,10 @@ def test_resume_equals_one_ingest(spark, sf0001):
     runs = spark.read.parquet(f"{sf0001}/fetch_runs.parquet")
     docs = spark.read.parquet(f"{sf0001}/corpus_docs.parquet")
     one = _root("one")
-    ing.seed_corpus(spark, one, docs)
+    corpus_io.register_table(spark, one, f"{sf0001}/corpus_docs.parquet")
     expected = sorted(tuple(r) for r in ing.ingest_to_corpus(spark, one, mail, runs).collect())
     two = _root("two")
-    ing.seed_corpus(spark, two, docs)
+    corpus_io.register_table(spark, two, f"{sf0001}/corpus_docs.parquet")
     ing.ingest_in_batches(spark, two, mail, runs, stop_after=1)
     ing.ingest_in_batches(spark, two, mail, runs, stop_after=2)
     got = sorted(tuple(r) for r in ing.ingest_in_batches(spark, two, mail, runs).collect())
