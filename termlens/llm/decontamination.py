@@ -27,8 +27,10 @@ LEAST_WINDOWS = 6
 #: Items of fewer words have shorter windows, so that one changed word leaves enough of them.
 SHORT_ITEM = 21
 SHORT_WINDOW = 5
-#: Items of fewer words can't be found.
-LEAST_WORDS = 13
+#: Items of fewer words have a single window, the whole item.
+WHOLE_ITEM = 13
+#: Items of fewer words can't be told from ordinary language and aren't looked for.
+LEAST_WORDS = 5
 #: Up to so many benchmark windows are sent to all tasks; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1 << 20
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams kilogram kilograms ounce ounces "
@@ -68,6 +70,24 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return template, np.where(number | name | unit, values, np.uint64(0)), before
 
 
+def _width(words: np.ndarray) -> np.ndarray:
+    """Words in the windows of benchmark items of so many words."""
+    return np.where(words >= SHORT_ITEM, WINDOW, np.where(words >= WHOLE_ITEM, SHORT_WINDOW, words))
+
+
+def _window_hashes(template: np.ndarray, slots: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each window's template, or of its own words where fewer than half are ordinary ones.
+
+    So tables of numbers or lists of names match only with the same values.
+    """
+    windows = combine(template, width)
+    if not len(windows):
+        return windows
+    filled = np.concatenate([[0], np.cumsum(slots != 0)])
+    many = 2 * (filled[width:] - filled[:-width]) > width
+    return np.where(many, combine(np.where(slots != 0, slots, template), width), windows) if many.any() else windows
+
+
 def _windows(known: np.ndarray | None = None, widths: tuple[int, ...] = ()):
     """Rows of (id, position, window, slots, words) for each template window, or for those whose hash is ``known``.
 
@@ -79,14 +99,14 @@ def _windows(known: np.ndarray | None = None, widths: tuple[int, ...] = ()):
             for part in text_slices(batch):
                 template, slots, before = templates(part.column("text"))
                 words = np.diff(before)
-                for width in widths or (WINDOW, SHORT_WINDOW):
-                    windows = combine(template, width)
+                own = _width(words)
+                for width in widths or np.unique(own[words >= LEAST_WORDS]).tolist():
+                    windows = _window_hashes(template, slots, width)
                     at = np.arange(len(windows))
                     text = np.searchsorted(before, at, side="right") - 1
                     keep = at + width <= before[text + 1]
                     if not widths:
-                        suits = (words >= LEAST_WORDS) & ((words < SHORT_ITEM) == (width == SHORT_WINDOW))
-                        keep &= suits[text]
+                        keep &= (own == width)[text]
                     if known is not None and len(known):
                         found = np.searchsorted(known, windows)
                         found[found == len(known)] = 0
@@ -110,8 +130,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item counts as found if enough different windows of it match, with its own
     values or consistent other ones: 13 words in a row always suffice, and in items
-    of fewer than SHORT_ITEM words so does all but one word; ``reworded`` tells that some slot has another value. Items
-    of fewer words than 13 can't be found. Null and empty texts, and items without id, match nothing.
+    of fewer than SHORT_ITEM words so does all but one word. Items of fewer than 13 words are found
+    whole, those of fewer than 5 not at all. ``reworded`` tells that some slot has another value.
+    Windows in which most words are numbers, names or units match only with the same values. Null and empty texts, and items without id, match nothing.
     Repeated rows of either table count once. Further columns are ignored.
     """
     schema = "id bigint, position bigint, window bigint, slots array<bigint>, words bigint"
@@ -122,7 +143,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     known = np.sort(np.array([r.window for r in hashes.collect()], dtype=np.int64).view(np.uint64)) if small else None
     if known is not None and not len(known):
         docs = docs.limit(0)
-    widths = (WINDOW, SHORT_WINDOW) if items.where(F.col("words") < SHORT_ITEM).limit(1).count() else (WINDOW,)
+    widths = tuple(sorted({int(_width(np.array(r.words))) for r in items.select(F.least("words", F.lit(SHORT_ITEM)).alias("words")).distinct().collect()}))
     found = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").mapInArrow(_windows(known, widths), schema)
     own = items.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window",
                        F.col("slots").alias("item_slots"))
@@ -137,7 +158,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("windows", agreeing.item_position)
     changed = F.expr("size(windows) > 0 AND exists(slots, s -> s.item_slots != s.slots)")
     # A changed word spoils SHORT_WINDOW of a short item's windows.
-    needed = F.when(F.col("words") < SHORT_ITEM, F.least(F.col("words") + 1 - 2 * SHORT_WINDOW, F.lit(LEAST_WORDS + 1 - SHORT_WINDOW))).otherwise(LEAST_WINDOWS)
+    needed = F.when(F.col("words") < WHOLE_ITEM, 1).when(F.col("words") < SHORT_ITEM, F.least(F.col("words") + 1 - 2 * SHORT_WINDOW, F.lit(WHOLE_ITEM + 1 - SHORT_WINDOW))).otherwise(LEAST_WINDOWS)
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("item_windows"), F.min(needed).alias("needed"))
     return (pairs.groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("bigint").alias("matched_windows"),

@@ -142,3 +142,15 @@ def test_copies_with_one_changed_word_are_found(spark, n_words):
     half = [(99, " ".join(words[:n_words // 2] + ["and", "something", "else"]))]
     items = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
     assert {r.doc_id for r in benchmark_matches(spark.createDataFrame(copies + half, DOCS), items).collect()} == set(range(n_words))
+
+
+@pytest.mark.parametrize("broadcast", [1 << 20, 0])
+def test_number_tables_match_only_with_the_same_numbers_and_short_items_only_whole(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("termlens.llm.decontamination.BROADCAST_WINDOWS", broadcast)
+    # Made-up texts.
+    table = " ".join(str(3 * i + 1) for i in range(14))
+    items = spark.createDataFrame([(1, f"continue {table}"), (2, "which owl sings at 7 o'clock"), (3, "yes")], "item_id bigint, text string")
+    rain = "rain in mm per day " + " ".join(str(5 * i + 2) for i in range(40))
+    docs = spark.createDataFrame([(1, rain), (2, f"so {table} follows"), (3, "Say which owl sings at 9 o'clock today"), (4, "which owl sings at night"),
+                                  (5, "yes"), (6, None)], DOCS)
+    assert {r.doc_id: r.item_id for r in benchmark_matches(docs, items).collect()} == {2: 1, 3: 2}
