@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.components import connected_components
+from termlens.llm.key_bitmap import matching_rows
 from termlens.llm.signature_tree import linked_groups
 from termlens.llm.storage import key_runs, written
 from termlens.llm.text_arrays import mix, shingle_sets, text_slices
@@ -120,7 +121,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         "neighbourhood-blocks")
     placed = (hoods.join(blocks, "hood").withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)").cast("int"))
               .withColumnRenamed("node", "doc_id"))
-    tasks = (docs.join(placed, "doc_id")
+    tasks = (matching_rows(docs, written(placed, "placed-documents"), "doc_id")  # texts without a possible partner stay where they are
              .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
              .select("hood", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"),
                      F.expr("CAST(block > other AS INT)").alias("side"), "doc_id", "text"))

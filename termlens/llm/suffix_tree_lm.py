@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlens.llm.key_bitmap import in_bitmap, key_bitmap
 from termlens.llm.storage import written
 from termlens.llm.text_arrays import mix, text_slices, word_hashes
 from termlens.llm.word_counts import most_frequent
@@ -31,8 +32,6 @@ from termlens.llm.word_counts import most_frequent
 #: The token after the last word of each text.
 END = np.uint64(0x5E11DE2B0F7A11ED)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: A bitmap has 2^27 bits: 16 MB.
-BITMAP_BITS = 27
 #: Weights sent to all tasks.
 FREQUENT_RUNS = 1 << 19
 #: Runs counted in a task before they are sent on.
@@ -65,21 +64,6 @@ def runs_of_words(texts: pa.Array, depth: int) -> tuple[list[np.ndarray], np.nda
     return keys, place, starts
 
 
-def _in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bit for each value of the first bits of ``key`` that occurs."""
-    slot = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
-    words = keys.groupBy(F.shiftright(slot, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(key, {64 - BITMAP_BITS}) & 63 AS INT))")).alias("bits")).toArrow()
-    found = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
-    found[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    return found
-
-
 def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None) -> DataFrame:
     """(key, context, shorter, n): how often each run of ``length`` + 1 tokens occurs.
 
@@ -104,7 +88,7 @@ def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None) -
             keys, place, _ = runs_of_words(part.column("text"), length)
             at = np.flatnonzero(place >= length)
             if length:
-                at = at[_in_bitmap(keys[length - 1][at - 1], shared.value)]
+                at = at[in_bitmap(keys[length - 1][at - 1], shared.value)]
             if not len(at):
                 continue
             none = np.zeros(len(at), dtype=np.uint64)
@@ -144,7 +128,7 @@ def fit_suffix_tree(docs: DataFrame, depth: int = 3, least_context: int = 32, le
     for length in range(1, depth + 1):
         contexts = runs.where((F.col("n") >= least_context) & (F.col("key") != int(END.view(np.int64)))).select(
             F.col("key").alias("context"), F.col("n").alias("total"))
-        counted = written(_counted(docs, length, _bitmap(contexts.withColumnRenamed("context", "key")))
+        counted = written(_counted(docs, length, key_bitmap(contexts.withColumnRenamed("context", "key")))
                           .where(F.col("n") >= least_follower), "run-counts")
         own = F.col("n") - DISCOUNT
         follow = written(counted.join(runs.select(F.col("key").alias("shorter"), F.col("p").alias("q")), "shorter")
@@ -186,7 +170,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     frequent = most_frequent(tree.weights, FREQUENT_RUNS).toArrow().sort_by("key")
     columns = [frequent.column(c).to_numpy() for c in ("known", "base", "weight")]
     shared = docs.sparkSession.sparkContext.broadcast((frequent.column("key").to_numpy(), [np.append(c, 0).astype(np.float64) for c in columns],
-                                           _bitmap(tree.weights)))
+                                           key_bitmap(tree.weights)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_keys, values, bitmap = shared.value
@@ -195,7 +179,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             of = np.repeat(np.arange(part.num_rows), np.diff(starts))
             sums, texts, left = np.zeros((3, part.num_rows)), [], []
             for length, run_keys in enumerate(keys):
-                at = np.flatnonzero((place >= length) & _in_bitmap(run_keys, bitmap))
+                at = np.flatnonzero((place >= length) & in_bitmap(run_keys, bitmap))
                 own = run_keys[at].view(np.int64)
                 found = np.searchsorted(known_keys, own)
                 found[found == len(known_keys)] = 0
