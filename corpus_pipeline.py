@@ -14,6 +14,7 @@ from termlens.llm import language_id, toxicity
 from termlens.llm.bpe_codec import BpeCodec
 from termlens.llm.decontamination import benchmark_matches
 from termlens.llm.jobs import TOXIC_SCORE, WORD_BPE, table, tokenizer_file
+from termlens.llm.key_bitmap import other_rows
 from termlens.llm.similarity_join import jaccard_components
 from termlens.llm.storage import written
 
@@ -34,14 +35,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     keyed = written(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
     groups = jaccard_components(keyed.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
     ids = keyed.select("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row").alias("rank"))
-    kept = written(groups.join(ids, "_row").groupBy("component_id").agg(F.min("rank")._row.alias("_row")).select("_row"), "distinct-documents")
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    ranked = written(groups.join(ids, "_row").select("_row", "component_id", "rank"), "ranked-documents")
+    kept = ranked.groupBy("component_id").agg(F.min("rank")._row.alias("_row")).select("_row")
+    return other_rows(keyed, written(ranked.select("_row").join(kept, "_row", "left_anti"), "repeated-documents"), "_row").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = written(benchmark_matches(docs, table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents whose text holds a benchmark item, whatever their doc_id."""
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    found = benchmark_matches(keyed.select(F.col("_text").alias("doc_id"), "text"), table(spark, tables_dir, "benchmark"))
+    return other_rows(keyed, written(found.select(F.col("doc_id").alias("_text")).distinct(), "contaminated"), "_text").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
