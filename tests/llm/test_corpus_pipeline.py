@@ -34,3 +34,15 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert found.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in found.collect()) == [(0, ""), (0, "no id"), (2, second), (2, first), (7, "alone")]
+
+
+def test_contaminated_texts_go_whatever_their_id(spark, tmp_path):
+    # A made-up benchmark.
+    item = "how many days does the long train need from the harbour to the old city in winter"
+    spark.createDataFrame([(1, item), (2, "red owls never sing loudly")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, f"{clean} {item}"), (None, f"{item} {clean}"), (1, clean), (None, clean), (2, "so red owls never sing loudly here"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], DOCS)
+    found = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in found.collect()) == [(0, clean), (1, clean), (3, ""), (4, "")]
