@@ -119,7 +119,8 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataF
 def stored_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A Parquet table with declared columns, empty before the first write."""
     found = _stored(spark, path, schema)
-    return spark.createDataFrame([], schema) if found is None else found
+    empty = spark.createDataFrame([], schema)
+    return empty if found is None else found.select(empty.columns)
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -195,13 +196,18 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_no").parquet(path)
 
 
+def _record(df: DataFrame, path: str, first: int) -> None:
+    """Write log rows of the batches from ``first`` on as one file, replacing those of an interrupted attempt."""
+    df.coalesce(1).write.mode("overwrite").parquet(f"{path}/from={first}")
+
+
 def _list_files(spark: SparkSession, root: str, first: int, last: int, start: int) -> None:
     """Record the first position of each file of the batches ``first`` to ``last``, whose rows are in corpus order from ``start``."""
     docs = spark.read.schema(STORED_SCHEMA).parquet(f"{root}/docs").where(F.col("batch_no").between(first, last))
     sizes = docs.select("batch_no", F.col("_metadata.file_path").alias("file")).groupBy("batch_no", "file").agg(F.count("*").alias("_n"))
     earlier = Window.orderBy("batch_no", "file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    _overwrite(sizes.select("file", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + start).alias("first_position"), "batch_no"),
-               f"{root}/files")
+    _record(sizes.select("file", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + start).alias("first_position"), "batch_no"),
+            f"{root}/files", first)
 
 
 def _commit(spark: SparkSession, root: str, batches: DataFrame, next_position: int = 0) -> None:
@@ -212,11 +218,11 @@ def _commit(spark: SparkSession, root: str, batches: DataFrame, next_position: i
     sizes = _written_docs(spark, root).where(F.col("batch_no").between(first, last)).groupBy("batch_no").agg(
         F.count("*").alias("n_docs"), F.max("position").alias("last"), F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"))
-    _overwrite(batches.join(sizes, "batch_no", "left").select(
+    _record(batches.join(sizes, "batch_no", "left").select(
         F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"),
         F.greatest(F.coalesce(F.col("last") + 1, F.lit(0)), F.lit(next_position)).cast("bigint").alias("next_position"),
         "first_arrival", "last_arrival", "batch_key", F.lit(None).cast("string").alias("source"),
-        F.current_timestamp().alias("committed_at"), "batch_no"), f"{root}/commits")
+        F.current_timestamp().alias("committed_at"), "batch_no"), f"{root}/commits", first)
 
 
 def write_batches(spark: SparkSession, root: str, docs: DataFrame, batches: DataFrame, next_position: int = 0) -> None:
@@ -281,12 +287,12 @@ def register_table(spark: SparkSession, root: str, path: str, key: str = "doc_id
         append_batch(spark, root, table, [key], path)
         return
     n = files.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
-    _overwrite(files.select("file", "first_position", F.lit(0).cast("bigint").alias("batch_no")), f"{root}/files")
+    _record(files.select("file", "first_position", F.lit(0).cast("bigint").alias("batch_no")), f"{root}/files", 0)
     none = F.lit(None)
-    _overwrite(spark.range(1).select(
+    _record(spark.range(1).select(
         F.lit(n).alias("n_docs"), F.lit(n).alias("next_position"), none.cast("timestamp").alias("first_arrival"),
         none.cast("timestamp").alias("last_arrival"), F.lit(path).alias("batch_key"), F.lit(path).alias("source"),
-        F.current_timestamp().alias("committed_at"), F.lit(0).cast("bigint").alias("batch_no")), f"{root}/commits")
+        F.current_timestamp().alias("committed_at"), F.lit(0).cast("bigint").alias("batch_no")), f"{root}/commits", 0)
 
 
 # ---------------------------------------------------------------- versioned tables

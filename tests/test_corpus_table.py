@@ -118,3 +118,11 @@ def test_streams_give_the_same_in_any_order(spark, latest):
     assert [x[:2] for x in found[0][1]] == [(2, 1), (3, 2), (5, 4), (6, 5), (7, 6)]
     near = corpus_io.by_arrival(spark, root, 2, latest)
     assert sorted(r.fetch_id for r in near.collect()) == ([6, 7] if latest else [2, 3])
+
+
+def test_positions_count_all_fetches_in_run_order(spark):
+    root = _root("ingest")
+    corpus_io.append_batch(spark, root, spark.createDataFrame([(1, "old"), (2, "older")], "doc_id BIGINT, text STRING"), ["doc_id"])
+    rows = [(1, 2, GOOD), (2, 1, BAD), (3, 1, GOOD), (4, 7, GOOD)]  # run 7 isn't listed, so it comes first
+    found = ing.ingest_to_corpus(spark, root, _mail(spark, rows), _runs(spark, 1, 2))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 5, "word1 text"), (3, 1, 4, "word3 text"), (4, 7, 2, "word4 text")]
