@@ -64,13 +64,14 @@ def runs_of_words(texts: pa.Array, depth: int) -> tuple[list[np.ndarray], np.nda
     return keys, place, starts
 
 
-def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None) -> DataFrame:
+def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, endings: np.ndarray | None = None) -> DataFrame:
     """(key, context, shorter, n): how often each run of ``length`` + 1 tokens occurs.
 
     ``context`` is the run without its last token and ``shorter`` the one without
-    its first. Only runs whose context may be among ``contexts`` are counted.
+    its first. Only runs whose context may be among ``contexts``, and their
+    ``shorter`` among ``endings``, are counted.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(contexts)
+    shared = docs.sparkSession.sparkContext.broadcast((contexts, endings))
 
     def summed(parts: list[np.ndarray]) -> np.ndarray:
         rows = np.concatenate(parts, axis=1)
@@ -88,7 +89,8 @@ def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None) -
             keys, place, _ = runs_of_words(part.column("text"), length)
             at = np.flatnonzero(place >= length)
             if length:
-                at = at[in_bitmap(keys[length - 1][at - 1], shared.value)]
+                at = at[in_bitmap(keys[length - 1][at - 1], shared.value[0])]
+                at = at[in_bitmap(keys[length - 1][at], shared.value[1])]
             if not len(at):
                 continue
             none = np.zeros(len(at), dtype=np.uint64)
@@ -128,7 +130,9 @@ def fit_suffix_tree(docs: DataFrame, depth: int = 3, least_context: int = 32, le
     for length in range(1, depth + 1):
         contexts = runs.where((F.col("n") >= least_context) & (F.col("key") != int(END.view(np.int64)))).select(
             F.col("key").alias("context"), F.col("n").alias("total"))
-        counted = written(_counted(docs, length, key_bitmap(contexts.withColumnRenamed("context", "key")))
+        # No run is more frequent than the shorter one that it ends with.
+        endings = key_bitmap(runs.where(F.col("n") >= least_follower))
+        counted = written(_counted(docs, length, key_bitmap(contexts.withColumnRenamed("context", "key")), endings)
                           .where(F.col("n") >= least_follower), "run-counts")
         own = F.col("n") - DISCOUNT
         follow = written(counted.join(runs.select(F.col("key").alias("shorter"), F.col("p").alias("q")), "shorter")
@@ -170,16 +174,16 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     frequent = most_frequent(tree.weights, FREQUENT_RUNS).toArrow().sort_by("key")
     columns = [frequent.column(c).to_numpy() for c in ("known", "base", "weight")]
     shared = docs.sparkSession.sparkContext.broadcast((frequent.column("key").to_numpy(), [np.append(c, 0).astype(np.float64) for c in columns],
-                                           key_bitmap(tree.weights)))
+                                           [key_bitmap(tree.weights.where(F.col("known") == k)) for k in (1, 0)]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_keys, values, bitmap = shared.value
+        known_keys, values, (single, longer) = shared.value
         for part in (p for b in batches for p in text_slices(b)):
             keys, place, starts = runs_of_words(part.column("text"), depth)
             of = np.repeat(np.arange(part.num_rows), np.diff(starts))
             sums, texts, left = np.zeros((3, part.num_rows)), [], []
             for length, run_keys in enumerate(keys):
-                at = np.flatnonzero((place >= length) & in_bitmap(run_keys, bitmap))
+                at = np.flatnonzero((place >= length) & in_bitmap(run_keys, longer if length else single))
                 own = run_keys[at].view(np.int64)
                 found = np.searchsorted(known_keys, own)
                 found[found == len(known_keys)] = 0
