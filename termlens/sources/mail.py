@@ -51,19 +51,23 @@ BAD_ENCODING = "bad_encoding"
 def scan_eml_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.eml`` file below ``root``, at any depth: ``(fetch_id, n_bytes, raw)``.
 
-    ``fetch_id`` is the decimal number before ``.eml`` in the file name. Files
+    ``fetch_id`` is the decimal number before ``.eml`` in the file name, NULL if that isn't a number. Files
     with other extensions are skipped by the reader's glob filter.
     """
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", "*.eml")
              .option("recursiveFileLookup", "true")
              .load(root))
-    name = F.regexp_extract(F.col("path"), r"([^/]+)\.eml$", 1)
-    return files.select(
-        F.regexp_extract(name, r"^([0-9]+)$", 1).cast("bigint").alias("fetch_id"),
-        F.col("length").cast("bigint").alias("n_bytes"),
-        F.col("content").alias("raw"),
-    )
+
+    def place(path):  # file:/x and file:///x are one
+        return F.regexp_replace(path, "^([a-zA-Z][a-zA-Z0-9+.-]*):/+", "$1:/")
+
+    fetch_id = F.regexp_extract("path", r"/([0-9]+)\.eml$", 1).try_cast("bigint").alias("fetch_id")
+    # The reader lists empty files but returns no row for them.
+    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path STRING")
+    empty = listed.join(files.select(place("_metadata.file_path").alias("_read")), place("path") == F.col("_read"), "left_anti")
+    return files.select(fetch_id, F.col("length").cast("bigint").alias("n_bytes"), F.col("content").alias("raw")).unionByName(
+        empty.select(fetch_id, F.lit(0).cast("bigint").alias("n_bytes"), F.lit("").cast("binary").alias("raw")))
 
 
 def _decode_base64(data: bytes) -> bytes | None:
