@@ -135,10 +135,6 @@ def corpus_state(spark: SparkSession, root: str) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
-def is_committed(spark: SparkSession, root: str, batch_key: str) -> bool:
-    return not committed_batches(spark, root).where(F.col("batch_key") == batch_key).isEmpty()
-
-
 def _placed(docs: DataFrame, files: DataFrame, how: str = "left") -> DataFrame:
     """``docs`` with the position of rows that are stored in order, from that of their file's first row."""
     columns = [F.coalesce("position", F.col("_first") + F.col("_row")).alias(c) if c == "position" else c for c in docs.columns]
