@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,15 @@ def key_bitmap(keys: DataFrame) -> np.ndarray:
     return found
 
 
+def packed_bitmap(bitmap: np.ndarray) -> bytes:
+    """A bitmap compressed for a broadcast, of which every machine stores a copy."""
+    return pa.compress(bitmap.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked_bitmap(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 1 << (BITMAP_BITS - 3), "zstd", asbytes=True), dtype=np.uint64)
+
+
 def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     slot = keys >> np.uint64(64 - BITMAP_BITS)
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.llm.key_bitmap import in_bitmap, key_bitmap
+from termlens.llm.key_bitmap import in_bitmap, key_bitmap, packed_bitmap, unpacked_bitmap
 from termlens.llm.storage import written
 from termlens.llm.text_arrays import mix, text_slices, word_hashes
 from termlens.llm.word_counts import most_frequent
@@ -64,38 +64,107 @@ def runs_of_words(texts: pa.Array, depth: int) -> tuple[list[np.ndarray], np.nda
     return keys, place, starts
 
 
-def _counted(docs: DataFrame, length: int, contexts: np.ndarray | None = None, endings: np.ndarray | None = None) -> DataFrame:
-    """(key, context, shorter, n): how often each run of ``length`` + 1 tokens occurs.
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where in it each different key begins."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Sorted 32-bit values as compressed differences, which take far less room than the values."""
+    return pa.compress(np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    steps = np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), dtype=np.uint8)
+    return np.cumsum(np.ascontiguousarray(steps.reshape(4, n).T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
+def _frequent(docs: DataFrame, length: int, contexts: np.ndarray, endings: np.ndarray, least: int, tokens: int) -> np.ndarray:
+    """A bitmap of the runs of ``length`` + 1 tokens that occur ``least`` times or more, and of a few others.
+
+    Only runs whose context may be among ``contexts``, and whose last ``length``
+    tokens may be among ``endings``, are looked at. Most runs occur once or
+    twice, so tasks first send just the leading bits of each key. These are
+    split into ranges of about 4 million of the corpus's ``tokens`` at most, and
+    one range is counted at a time.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((packed_bitmap(contexts), packed_bitmap(endings)))
+    bits = max(0, tokens.bit_length() - 22)
+
+    def ranges(keys: list[np.ndarray]) -> pa.RecordBatch:
+        first = np.sort(np.concatenate(keys) >> np.uint64(32 - bits))
+        repeated = np.zeros(len(first), dtype=bool)
+        repeated[least:] = first[least:] == first[:-least]
+        first = first[~repeated]  # more than ``least`` of a key tell nothing new
+        part = (first >> np.uint64(32)).astype(np.int64)
+        at = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]])
+        values = first.astype(np.uint32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part[at[:-1]]), pa.array(np.diff(at)), pa.array([_packed(values[i:j]) for i, j in zip(at, at[1:])], pa.binary())],
+            names=["part", "n", "packed"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, last = map(unpacked_bitmap, shared.value)
+        held, n = [], 0
+        for part in (p for b in batches for p in text_slices(b)):
+            keys, place, _ = runs_of_words(part.column("text"), length)
+            at = np.flatnonzero(place >= length)
+            at = at[in_bitmap(keys[length - 1][at - 1], first)]
+            at = at[in_bitmap(keys[length - 1][at], last)]
+            held.append(keys[length][at])
+            n += len(at)
+            if n > 2 * HELD_RUNS:
+                yield ranges(held)
+                held, n = [], 0
+        if n:
+            yield ranges(held)
+
+    def often(rows: pa.Table) -> pa.Table:
+        values = np.sort(np.concatenate([_unpacked(p, n) for p, n in zip(rows.column("packed").to_pylist(), rows.column("n").to_pylist())]))
+        found = np.unique(values[least - 1:][values[least - 1:] == values[:len(values) - least + 1]]).astype(np.uint64)
+        keys = (np.uint64(rows.column("part")[0].as_py()) << np.uint64(32) | found) << np.uint64(32 - bits)
+        return pa.table({"key": keys.view(np.int64)})
+
+    packed = docs.select("text").mapInArrow(run, "part bigint, n bigint, packed binary")
+    return key_bitmap(packed.groupBy("part").applyInArrow(often, "key bigint"))
+
+
+def _counted(docs: DataFrame, length: int, among: np.ndarray | None = None) -> DataFrame:
+    """(key, context, shorter, n): how often each run of ``length`` + 1 tokens occurs, or each that may be ``among`` some.
 
     ``context`` is the run without its last token and ``shorter`` the one without
-    its first. Only runs whose context may be among ``contexts``, and their
-    ``shorter`` among ``endings``, are counted.
+    its first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((contexts, endings))
+    shared = docs.sparkSession.sparkContext.broadcast(None if among is None else packed_bitmap(among))
 
     def summed(parts: list[np.ndarray]) -> np.ndarray:
         rows = np.concatenate(parts, axis=1)
-        rows = rows[:, np.lexsort((rows[0], rows[1]))]
-        first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
-        rows[3, first] = np.add.reduceat(rows[3], first)
-        return rows[:, first]
+        order, first = _groups(rows[0])
+        total = np.add.reduceat(rows[3][order], first)
+        rows = rows[:, order[first]]
+        rows[3] = total
+        return rows
 
     def batch_of(rows: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(r.view(np.int64)) for r in rows], names=["key", "context", "shorter", "n"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = unpacked_bitmap(shared.value) if length else None
         parts, held = [], 0
         for part in (p for b in batches for p in text_slices(b)):
             keys, place, _ = runs_of_words(part.column("text"), length)
             at = np.flatnonzero(place >= length)
             if length:
-                at = at[in_bitmap(keys[length - 1][at - 1], shared.value[0])]
-                at = at[in_bitmap(keys[length - 1][at], shared.value[1])]
+                at = at[in_bitmap(keys[length][at], known)]
             if not len(at):
                 continue
+            order, first = _groups(keys[length][at])
+            n, at = np.diff(first, append=len(at)).astype(np.uint64), at[order[first]]
             none = np.zeros(len(at), dtype=np.uint64)
             parts.append(np.stack([keys[length][at], keys[length - 1][at - 1] if length else none,
-                                   keys[length - 1][at] if length else none, none + np.uint64(1)]))
+                                   keys[length - 1][at] if length else none, n]))
             held += len(at)
             if held > HELD_RUNS:
                 parts = [summed(parts)]
@@ -132,8 +201,8 @@ def fit_suffix_tree(docs: DataFrame, depth: int = 3, least_context: int = 32, le
             F.col("key").alias("context"), F.col("n").alias("total"))
         # No run is more frequent than the shorter one that it ends with.
         endings = key_bitmap(runs.where(F.col("n") >= least_follower))
-        counted = written(_counted(docs, length, key_bitmap(contexts.withColumnRenamed("context", "key")), endings)
-                          .where(F.col("n") >= least_follower), "run-counts")
+        frequent = _frequent(docs, length, key_bitmap(contexts.withColumnRenamed("context", "key")), endings, least_follower, int(tokens))
+        counted = written(_counted(docs, length, frequent).where(F.col("n") >= least_follower), "run-counts")
         own = F.col("n") - DISCOUNT
         follow = written(counted.join(runs.select(F.col("key").alias("shorter"), F.col("p").alias("q")), "shorter")
                          .drop("shorter"), "followed-contexts")
@@ -174,10 +243,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     frequent = most_frequent(tree.weights, FREQUENT_RUNS).toArrow().sort_by("key")
     columns = [frequent.column(c).to_numpy() for c in ("known", "base", "weight")]
     shared = docs.sparkSession.sparkContext.broadcast((frequent.column("key").to_numpy(), [np.append(c, 0).astype(np.float64) for c in columns],
-                                           [key_bitmap(tree.weights.where(F.col("known") == k)) for k in (1, 0)]))
+                                           [packed_bitmap(key_bitmap(tree.weights.where(F.col("known") == k))) for k in (1, 0)]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_keys, values, (single, longer) = shared.value
+        known_keys, values, packed = shared.value
+        single, longer = map(unpacked_bitmap, packed)
         for part in (p for b in batches for p in text_slices(b)):
             keys, place, starts = runs_of_words(part.column("text"), depth)
             of = np.repeat(np.arange(part.num_rows), np.diff(starts))
@@ -185,6 +255,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             for length, run_keys in enumerate(keys):
                 at = np.flatnonzero((place >= length) & in_bitmap(run_keys, longer if length else single))
                 own = run_keys[at].view(np.int64)
+                order = np.argsort(own)  # sorted keys are found much faster
+                own, at = own[order], at[order]
                 found = np.searchsorted(known_keys, own)
                 found[found == len(known_keys)] = 0
                 there = known_keys[found] == own if len(known_keys) else np.zeros(len(own), dtype=bool)
