@@ -8,10 +8,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from termlens.llm.key_bitmap import BITMAP_BITS, in_bitmap
 from termlens.llm.merkle_manifest import folded_root, merkle_proofs, prove, row_digest, tree_nodes
-from termlens.llm.suffix_tree_lm import DISCOUNT, fit_suffix_tree, score_texts
+from termlens.llm.suffix_tree_lm import DISCOUNT, _frequent, fit_suffix_tree, runs_of_words, score_texts
 from termlens.llm.whitening import fit_whitening, whitened
 
 
@@ -151,3 +153,15 @@ def test_scores_equal_a_plain_suffix_tree(spark, monkeypatch):
     empty = fit_suffix_tree(docs.limit(0))
     assert [r.score for r in score_texts(docs.limit(1), empty).collect()] == [0.0]
     assert score_texts(docs.limit(0), tree).count() == 0
+
+
+def test_frequent_runs_are_found_in_many_ranges(spark):
+    chance = random.Random(5)
+    texts = [" ".join(chance.choice("abcdefghijklmnopqrst") for _ in range(40)) for _ in range(60)] + ["a a a a a a a", "", None]
+    everything = np.full(1 << (BITMAP_BITS - 6), 2**64 - 1, dtype=np.uint64)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    found = _frequent(docs, 1, everything, everything, 8, 1 << 26)  # as if the corpus were large: 32 ranges
+    keys, place, _ = runs_of_words(pa.array(texts), 1)
+    runs, n = np.unique(keys[1][place >= 1], return_counts=True)
+    assert 0 < (n >= 8).sum() < len(n)
+    assert in_bitmap(runs, found).tolist() == (n >= 8).tolist()
