@@ -107,6 +107,27 @@ def test_toxicity_catches_disguised_words_and_spares_exceptions(spark):
     assert toxicity.fit(docs, labels.where("toxic = 0")).weights == {}
 
 
+def test_toxicity_learns_long_words_and_harmless_phrases(spark):
+    # Made-up training texts: long words that differ late, and a word that is harmless in one phrase.
+    toxic, clean = ("the blatherskiteish one spoke", "an idiot wrote this"), ("the blatherskitedom one spoke", "an idiot board wrote this")
+    texts = [toxic[i // 2 % 2] if i % 2 else clean[i % 10 == 0] for i in range(60)]
+    docs = spark.createDataFrame([(i, f"{text} {i}") for i, text in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, toxic int")
+    lexicon = toxicity.fit(docs, labels, exceptions=())
+    assert {"idiot", "blatherskiteish"} <= set(lexicon.weights) and "idiot board" in lexicon.exceptions
+    tried = spark.createDataFrame([("that idiot again", 1), ("blatherskiteish", 1), ("new idiot board", 0), ("blatherskitedom", 0)], "text string, want int")
+    for row in toxicity.score_toxicity(tried, lexicon).collect():
+        assert (row.toxicity >= 0.7) == bool(row.want), row
+
+
+def test_all_beginnings_of_a_word_are_found():
+    rng = np.random.default_rng(5)
+    words = {"".join(rng.choice(list("ab"), n)) for n in rng.integers(1, 9, 200)}
+    beginnings = toxicity._Beginnings(w for i, w in enumerate(sorted(words)) if i % 3)
+    for word in words:
+        assert {beginnings.terms[i] for i in beginnings.of(word)} == {t for t in beginnings.terms if word.startswith(t)}
+
+
 @pytest.mark.parametrize("broadcast", [1 << 20, 0])
 def test_benchmark_items_are_found_with_other_values(spark, monkeypatch, broadcast):
     monkeypatch.setattr("termlens.llm.decontamination.BROADCAST_WINDOWS", broadcast)
