@@ -26,6 +26,7 @@ from termlens.operators import sketches
 from termlens.operators import vectors as vec
 from termlens.plans import ingest as ing
 from termlens.plans import legacy
+from termlens.plans import mailboxes
 from termlens.plans import relevance as rel
 from termlens.plans import upsert as ups
 from termlens.sources import corpus as corpus_io
@@ -227,6 +228,19 @@ def folder_top_terms(spark, d):
     return rel.folder_top_terms(docs, table(spark, d, "mail_folders"))
 
 
+def daily_mail_digest(spark, d):
+    """The five messages of each mailbox and day that score best in the corpus's relevance model, with their subjects."""
+    return mailboxes.daily_digest(table(spark, d, "mail_raw"), mdl.relevance_vector(_corpus(spark, d)))
+
+
+def inbox_filing(spark, d):
+    """For each message in an inbox, the folder of the same account whose own relevance model it matches best."""
+    fetches = materialize(_decoded(spark, d).select("mailbox_id", "uid", "fetched_at", "fetch_id", "reason", "text"))
+    folders = table(spark, d, "mail_folders")
+    models = rel.folder_models(fetches.where("reason IS NULL").select("mailbox_id", "fetched_at", "fetch_id", "text"), folders)
+    return mailboxes.filing_suggestions(fetches, materialize(models), folders)
+
+
 def score_new_messages(spark, d):
     model = mdl.relevance_vector(_corpus(spark, d))
     return mdl.score_documents(cleaned_messages(spark, d), model)

@@ -13,7 +13,10 @@ import base64
 import binascii
 import email
 import email.errors
+import email.header
+import email.parser
 import email.policy
+import re
 import sys
 from collections.abc import Iterator
 
@@ -39,6 +42,9 @@ _ARROW_PART = pa.struct([
     ("error", pa.string()),
 ])
 
+_ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[^?]*\?="
+_ENCODED_WORDS = re.compile(rf"{_ENCODED_WORD}(?:\s*{_ENCODED_WORD})*")
+
 # The decoder runs in Python workers, which need not have this package
 # installed: its functions travel with the task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -182,3 +188,35 @@ def mime_parts(messages: DataFrame, key: str = "fetch_id", raw_col: str = "raw")
         F.col("p.content_type").alias("content_type"), F.col("p.charset").alias("charset"),
         F.col("p.text").alias("text"), F.col("p.error").alias("error"),
     )
+
+
+def _decode_words(found: re.Match) -> str:
+    """Text of consecutive encoded words; those that can't be decoded stay as they are."""
+    try:
+        return "".join(data.decode(charset.split("*")[0], "replace") for data, charset in email.header.decode_header(found[0]))
+    except (LookupError, ValueError, email.errors.HeaderParseError):
+        return found[0]
+
+
+def subject_of(raw: bytes | None) -> str | None:
+    """The first ``Subject`` of a message without folds and outer white space, None if it has none.
+
+    Encoded words are decoded; other bytes are read as UTF-8.
+    """
+    headers = email.parser.BytesHeaderParser(policy=email.policy.compat32).parsebytes(raw or b"").raw_items()
+    value = next((v for name, v in headers if name.lower() == "subject"), None)
+    if value is None:
+        return None
+    joined = re.sub(r"[\r\n]", "", value).encode("utf-8", "surrogateescape").decode("utf-8", "replace")
+    return _ENCODED_WORDS.sub(_decode_words, joined).strip()
+
+
+def with_subject(messages: DataFrame, raw_col: str = "raw") -> DataFrame:
+    """Replace ``raw_col`` by the message's ``subject``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([subject_of(raw) for raw in batch.column(raw_col).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), found], names=[*rest, "subject"])
+
+    rest = [c for c in messages.columns if c != raw_col]
+    return messages.mapInArrow(run, messages.select(*rest).schema.add("subject", "string"))
