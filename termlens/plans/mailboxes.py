@@ -6,22 +6,18 @@ were fetched; their earliest fetch is the one that is read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.config import DEFAULT_NUM_FEATURES, materialize
 from termlens.functions.features import token_buckets
 from termlens.functions.text import tokens
+from termlens.functions.times import utc_day
 from termlens.operators.model import score_documents
 from termlens.plans.upsert import KEY, dedupe_documents
 from termlens.sources.mail import with_subject
 
 
-def utc_day(time: Column) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.to_date(F.to_utc_timestamp(time.cast("timestamp"), F.current_timezone()))
-
-
 def daily_digest(mail: DataFrame, model: DataFrame, k: int = 5, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(mailbox_id, day, rank, uid, subject, mean_score)``: the ``k`` best messages of each mailbox and day.
 
