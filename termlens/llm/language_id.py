@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.storage import hashed_sample
-from termlens.llm.text_arrays import LOWER, text_bytes
+from termlens.llm.text_arrays import LOWER, text_bytes, text_slices
 
 UNKNOWN = "und"
 BUCKETS = 4096
@@ -66,6 +66,13 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
     return counts.reshape(len(texts), BUCKETS)
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of at most 500 texts, each of which takes a row of counts, and of bounded bytes."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            yield from text_slices(batch.slice(at, 500))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` has a column for each code bit: the log odds that a trigram speaks for 1.
@@ -108,14 +115,12 @@ def fit(labelled: DataFrame, max_rows: int = 20_000) -> LanguageModel:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                counts = trigram_counts(part.column("text")).astype(float)
-                counts /= np.maximum(1, counts.sum(axis=1, keepdims=True))  # long texts count no more than others
-                langs = np.array(part.column("lang").to_pylist(), dtype=object)
-                for lang in set(langs):
-                    sums[lang] = sums.get(lang, 0) + counts[langs == lang].sum(axis=0)
+        for part in _parts(batches):
+            counts = trigram_counts(part.column("text")).astype(float)
+            counts /= np.maximum(1, counts.sum(axis=1, keepdims=True))  # long texts count no more than others
+            langs = np.array(part.column("lang").to_pylist(), dtype=object)
+            for lang in set(langs):
+                sums[lang] = sums.get(lang, 0) + counts[langs == lang].sum(axis=0)
         for lang, own in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * BUCKETS), pa.array(np.arange(BUCKETS)), pa.array(own)],
                                              names=["lang", "bucket", "n"])
@@ -142,17 +147,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                letters = np.array(part.column("_letters").to_pylist(), dtype=bool)
-                known = letters & bool(model.languages)
-                best, score, lead, foreign = (model.predict(part.column("text")) if model.languages
-                                              else np.zeros((4, part.num_rows), dtype=int))
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in kept), pa.array(names[np.where(known, best, -1)], pa.string()),
-                     pa.array(np.where(known, score, 0.0)), pa.array(known & (lead < CLEAR_LEAD)),
-                     pa.array(letters & (foreign == 0))], names=out.names)
+        for part in _parts(batches):
+            letters = np.array(part.column("_letters").to_pylist(), dtype=bool)
+            known = letters & bool(model.languages)
+            best, score, lead, foreign = (model.predict(part.column("text")) if model.languages
+                                          else np.zeros((4, part.num_rows), dtype=int))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in kept), pa.array(names[np.where(known, best, -1)], pa.string()),
+                 pa.array(np.where(known, score, 0.0)), pa.array(known & (lead < CLEAR_LEAD)),
+                 pa.array(letters & (foreign == 0))], names=out.names)
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous", "recognized", "_letters")]
     out = docs.select(*kept).schema

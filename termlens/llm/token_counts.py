@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.llm.storage import written
+from termlens.llm.text_arrays import text_slices
 from termlens.llm.word_counts import count_words, most_frequent, split_at_spaces
 
 #: Pre-tokens whose pieces are sent to all tasks; the others are joined by a shuffle.
@@ -109,7 +110,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         specials = _tokenizer(tokenizer_file)[1]
         known = frequent.value.column("word").combine_chunks()
         size = np.append(frequent.value.column("pieces").to_numpy(), 0)
-        for batch in (b.slice(at, 2500) for b in batches for at in range(0, b.num_rows, 2500)):
+        for batch in (part for b in batches for part in text_slices(b, 1 << 23)):
             n_docs = batch.num_rows
             words, text, index = pre_tokens(batch.column("text"), specials)
             at = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
