@@ -206,15 +206,16 @@ def _add_round(df: DataFrame, path: str, round_no: int) -> None:
 
 def ingest_in_batches(spark: SparkSession, root: str, mail: DataFrame, runs: DataFrame,
                       stop_after: int | None = None, batches_per_job: int = 16,
-                      empty_placeholder: str = "") -> DataFrame:
+                      empty_placeholder: str = "", jobs_per_round: int = 8) -> DataFrame:
     """Restartable ingest: one committed corpus batch per fetch run, each fetch ingested once.
 
     Works in rounds. A round takes the fetches that no earlier round took, those
     without a document included, decodes them once into a staged table
-    partitioned by run, and fixes their positions after the last committed
-    document. Its batches are then written and committed, up to
-    ``batches_per_job`` in a job; a run without documents is committed as an
-    empty batch. A restart finishes the round that was interrupted, from its
+    sorted by run, and fixes their positions after the last committed
+    document. Its batches are then written and committed, ``batches_per_job``
+    in a job, or more if the round would otherwise need over ``jobs_per_round``
+    jobs: each has a fixed cost, which would add up over many runs. A run without
+    documents is committed as an empty batch. A restart finishes the round that was interrupted, from its
     staged tables, before it looks for new mail. All rounds share their tables,
     so a call costs the same however many there were. ``stop_after`` ends the
     ingest after that many newly committed batches, as an interruption would.
@@ -247,20 +248,22 @@ def ingest_in_batches(spark: SparkSession, root: str, mail: DataFrame, runs: Dat
             next_batch, base = corpus_io.corpus_state(spark, root)
             _add_round(run_batches(fetches, runs, next_batch), f"{folder}/batches", taken)
             rows = ingest_rows(decode_fetches(fetches, empty_placeholder), fetch_positions(fetches, runs, base))
+            # Sorted and not in folders: a job skips the pages of other batches, and many small runs share a file.
             (rows.join(numbered().select("run_id", "batch_no"), "run_id").hint("rebalance", "batch_no")
-             .write.mode("overwrite").partitionBy("batch_no").parquet(rows_path))
+             .sortWithinPartitions("batch_no").write.mode("overwrite").parquet(rows_path))
             done(taken, "staged")
         rows = corpus_io.stored_table(spark, rows_path, STAGED)
+        per_job = max(batches_per_job, -(-numbered().count() // jobs_per_round))
         while left is None or left > 0:
             pending = numbered().join(corpus_io.committed_batches(spark, root).select("batch_no"), "batch_no", "left_anti")
             first = pending.agg(F.min("batch_no")).first()[0]  # batches are numbered without gaps and committed in order
             if first is None:
                 done(taken, "committed")
                 break
-            size = min(batches_per_job, left or batches_per_job)
+            size = min(per_job, left or per_job)
             group = F.col("batch_no").between(first, first + size - 1)
             here = pending.where(group)
             left = None if left is None else left - here.count()
-            corpus_io.write_batches(spark, root, rows.where(group), _named(here))
+            corpus_io.write_batches(spark, root, rows.where(group), _named(here), staged=True)
     ours = corpus_io.stored_table(spark, f"{folder}/batches", NUMBERED).select("batch_no")
     return corpus_io.read_corpus(spark, root).join(ours, "batch_no", "left_semi").select("fetch_id", "run_id", "position", "text")

@@ -206,14 +206,20 @@ def _list_files(spark: SparkSession, root: str, first: int, last: int, start: in
             f"{root}/files", first)
 
 
-def _commit(spark: SparkSession, root: str, batches: DataFrame, next_position: int = 0) -> None:
-    """Record ``batches`` (batch_no, batch_key), also those without documents, as committed."""
+def _commit(spark: SparkSession, root: str, batches: DataFrame, next_position: int = 0, docs: DataFrame | None = None) -> None:
+    """Record ``batches`` (batch_no, batch_key), also those without documents, as committed.
+
+    Their documents are counted in ``docs`` if given, else in the table.
+    """
     first, last = batches.agg(F.min("batch_no"), F.max("batch_no")).first()
     if first is None:
         return
-    sizes = _written_docs(spark, root).where(F.col("batch_no").between(first, last)).groupBy("batch_no").agg(
-        F.count("*").alias("n_docs"), F.max("position").alias("last"), F.min("arrived_at").alias("first_arrival"),
-        F.max("arrived_at").alias("last_arrival"))
+    if docs is None:
+        docs = _written_docs(spark, root).where(F.col("batch_no").between(first, last))
+    arrival = F.col("arrived_at") if "arrived_at" in docs.columns else F.lit(None).cast("timestamp")
+    sizes = docs.groupBy("batch_no").agg(
+        F.count("*").alias("n_docs"), F.max("position").alias("last"), F.min(arrival).alias("first_arrival"),
+        F.max(arrival).alias("last_arrival"))
     _record(batches.join(sizes, "batch_no", "left").select(
         F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"),
         F.greatest(F.coalesce(F.col("last") + 1, F.lit(0)), F.lit(next_position)).cast("bigint").alias("next_position"),
@@ -221,17 +227,20 @@ def _commit(spark: SparkSession, root: str, batches: DataFrame, next_position: i
         F.current_timestamp().alias("committed_at"), "batch_no"), f"{root}/commits", first)
 
 
-def write_batches(spark: SparkSession, root: str, docs: DataFrame, batches: DataFrame, next_position: int = 0) -> None:
+def write_batches(spark: SparkSession, root: str, docs: DataFrame, batches: DataFrame, next_position: int = 0,
+                  staged: bool = False) -> None:
     """Write documents that have a ``position`` and a ``batch_no`` in one job, then commit their batches.
 
     ``batches`` (batch_no, batch_key) lists them all, also those without
-    documents. Later batches start at ``next_position`` at least.
+    documents. Later batches start at ``next_position`` at least. ``staged`` says
+    that ``docs`` is read from a stored table: then they are counted there, and the
+    folders of all earlier batches needn't be listed.
     """
     columns = [c for c in DOCUMENT_SCHEMA.names if c in docs.columns]
     # Rebalance on the batch so each batch is written by few tasks (few files)
     # while adaptive execution splits a batch that holds many rows.
     _overwrite(docs.select(*columns, F.col("batch_no").cast("bigint")).hint("rebalance", "batch_no"), f"{root}/docs")
-    _commit(spark, root, batches, next_position)
+    _commit(spark, root, batches, next_position, docs if staged else None)
 
 
 def _in_order(docs: DataFrame, *order: str) -> DataFrame:

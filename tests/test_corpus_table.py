@@ -95,6 +95,14 @@ def test_many_daily_ingests_share_their_tables(spark):
     assert sorted(os.listdir(f"{root}/ingest")) == ["batches", "rows", "steps", "taken"]
 
 
+def test_jobs_do_not_grow_with_the_number_of_runs(spark):
+    root, rows = _root("runs"), [(i, i, GOOD) for i in range(1, 12)]
+    found = ing.ingest_in_batches(spark, root, _mail(spark, rows), _runs(spark, *range(1, 12)), batches_per_job=1)
+    assert _texts(found) == [f"word{i} text" for i in range(1, 12)]
+    assert corpus_io.committed_batches(spark, root).count() == 11
+    assert len([d for d in os.listdir(f"{root}/commits") if d.startswith("from=")]) <= 8
+
+
 def _stream(spark, root, batches, n=3, latest=False):
     """The published model after these micro-batches, as the refreshing stream makes it."""
     for i, rows in enumerate(batches):
