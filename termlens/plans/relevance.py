@@ -117,29 +117,47 @@ def folder_top_terms(docs: DataFrame, folders: DataFrame, k: int = 20, text: str
 
 def write_df_deltas(spark: SparkSession, root: str, corpus: DataFrame, batch: str = "batch_id",
                     text: str = "text", num_features: int = DEFAULT_NUM_FEATURES) -> None:
-    """Store each batch's document-frequency delta and document count, one partition per batch.
+    """Store each batch's document-frequency delta and document count.
 
-    Partitions are overwritten, so writing a batch again (a replay) replaces
-    its delta instead of adding it twice.
+    All batches of a call share a numbered folder, so the number of files doesn't
+    grow with that of the batches. Of a batch that is written again (a replay)
+    only the last delta counts. The document counts are written last: without
+    them an interrupted write has no effect.
     """
     deltas = (corpus.select(batch, F.explode(distinct_buckets(text, num_features)).alias("idx"))
               .groupBy(batch, "idx").agg(F.count(F.lit(1)).alias("df")))
     counts = corpus.groupBy(batch).agg(F.count(F.lit(1)).alias("n_docs"))
-    (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch).parquet(f"{root}/df_deltas"))
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch).parquet(f"{root}/doc_counts"))
+    write_no = stored_table(spark, f"{root}/doc_counts", "n_docs BIGINT, write_no BIGINT").agg(
+        F.coalesce(F.max("write_no") + 1, F.lit(0))).first()[0]
+    deltas.write.mode("overwrite").parquet(f"{root}/df_deltas/write_no={write_no}")
+    counts.write.mode("overwrite").parquet(f"{root}/doc_counts/write_no={write_no}")
 
 
-def df_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """The stored deltas ``(idx, df, batch_no)`` of a corpus table, also if no batch had a token."""
-    return stored_table(spark, f"{root}/df_deltas", "idx BIGINT, df BIGINT, batch_no BIGINT")
+def _last_written(rows: DataFrame, counts: DataFrame, batch: str) -> DataFrame:
+    """The rows that belong to the last write of their batch."""
+    last = counts.groupBy(F.col(batch).alias("_batch")).agg(F.max("write_no").alias("_last"))  # one row per batch
+    return rows.join(last, F.col(batch).eqNullSafe(F.col("_batch")) & (F.col("write_no") == F.col("_last")), "left_semi")
 
 
-def compact_df_deltas(spark: SparkSession, root: str, state_path: str) -> DataFrame:
+def df_deltas(spark: SparkSession, root: str, after: int | None = None) -> DataFrame:
+    """The stored deltas ``(idx, df, batch_no)`` of a corpus table, also if no batch had a token.
+
+    With ``after`` only those of later batches; folders written before the first of them aren't read.
+    """
+    deltas = stored_table(spark, f"{root}/df_deltas", "idx BIGINT, df BIGINT, batch_no BIGINT, write_no BIGINT")
+    counts = stored_table(spark, f"{root}/doc_counts", "batch_no BIGINT, write_no BIGINT")
+    if after is not None:
+        counts = counts.where(F.col("batch_no") > after)
+        first = counts.agg(F.min("write_no")).first()[0]
+        deltas = deltas.where((F.col("batch_no") > after) & (F.col("write_no") >= F.lit(first)))
+    return _last_written(deltas, counts, "batch_no").select("idx", "df", "batch_no")
+
+
+def compact_df_deltas(spark: SparkSession, root: str, state_path: str, batch: str = "batch_id") -> DataFrame:
     """Sum the stored deltas into a state table ``(idx, df, n_docs)`` and return it."""
-    deltas = spark.read.parquet(f"{root}/df_deltas")
-    n_docs = spark.read.parquet(f"{root}/doc_counts").agg(F.sum("n_docs")).scalar()
+    counts = spark.read.parquet(f"{root}/doc_counts")
+    deltas = _last_written(spark.read.parquet(f"{root}/df_deltas"), counts, batch)
+    n_docs = _last_written(counts, counts, batch).agg(F.sum("n_docs")).scalar()
     state = deltas.groupBy("idx").agg(F.sum("df").alias("df")).where(F.col("df") > 0).select(
         F.col("idx").cast("int"), F.col("df").cast("bigint"), n_docs.cast("bigint").alias("n_docs"))
     state.write.mode("overwrite").parquet(state_path)

@@ -93,12 +93,11 @@ def start_corpus_stream(spark: SparkSession, source: str, schema, corpus_root: s
 
 def current_frequencies(spark: SparkSession, corpus_root: str) -> DataFrame:
     """``(idx, df)``: the compacted state plus every delta stored after it."""
-    deltas = df_deltas(spark, corpus_root)
     state = corpus_io.read_latest(spark, f"{corpus_root}/df_state")
     if state is None:
-        return deltas.groupBy("idx").agg(F.sum("df").alias("df"))
+        return df_deltas(spark, corpus_root).groupBy("idx").agg(F.sum("df").alias("df"))
     through = state.agg(F.max("through_batch")).first()[0]
-    recent = deltas.where(F.col("batch_no") > through).select("idx", "df")
+    recent = df_deltas(spark, corpus_root, through).select("idx", "df")
     return state.select("idx", "df").unionByName(recent).groupBy("idx").agg(F.sum("df").alias("df"))
 
 
@@ -147,7 +146,7 @@ def start_refresh_stream(spark: SparkSession, source: str, schema, corpus_root:
     def each(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         batch_no = append_micro_batch(s, corpus_root, batch, f"{checkpoint}:{epoch_id}")
-        # Rewritten on a replay too: the delta partition is replaced, never added twice.
+        # Rewritten on a replay too: the new delta replaces the old one and is never added to it.
         docs = corpus_io.read_corpus(s, corpus_root, F.col("batch_no") == batch_no)
         write_df_deltas(s, corpus_root, docs, "batch_no")
         if (epoch_id + 1) % compact_every == 0:

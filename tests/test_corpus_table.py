@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termlens.plans import ingest as ing
-from termlens.plans.relevance import write_df_deltas
+from termlens.plans.relevance import compact_df_deltas, df_deltas, write_df_deltas
 from termlens.sources import corpus as corpus_io
 from termlens.streaming import mail_stream
 
@@ -103,6 +103,19 @@ def test_jobs_do_not_grow_with_the_number_of_runs(spark):
     assert len([d for d in os.listdir(f"{root}/commits") if d.startswith("from=")]) <= 8
 
 
+def test_deltas_of_many_batches_share_files_and_replays_replace_them(spark):
+    root = _root("deltas")
+    docs = spark.createDataFrame([(i, i % 30, "same words") for i in range(90)], "doc_id BIGINT, batch_no BIGINT, text STRING")
+    write_df_deltas(spark, root, docs, "batch_no")
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(f"{root}/df_deltas") for f in files) < 30
+    write_df_deltas(spark, root, docs.where("batch_no = 3"), "batch_no")
+    write_df_deltas(spark, root, docs.where("batch_no = 4").withColumn("text", F.lit("")), "batch_no")  # no longer has a word
+    state = compact_df_deltas(spark, root, f"{root}/state", "batch_no").collect()
+    assert len(state) == 2 and {(r.df, r.n_docs) for r in state} == {(87, 90)}
+    assert {(r.batch_no, r.df) for r in df_deltas(spark, root, after=2).collect()} == {(i, 3) for i in range(3, 30) if i != 4}
+    assert df_deltas(spark, root, after=29).count() == 0
+
+
 def _stream(spark, root, batches, n=3, latest=False):
     """The published model after these micro-batches, as the refreshing stream makes it."""
     for i, rows in enumerate(batches):
