@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, REFRESH_INTERVAL
+from termlens.config import DEFAULT_NUM_FEATURES, DEFAULT_WINDOW_SIZE, REFRESH_INTERVAL, materialize
 from termlens.operators import model as mdl
 from termlens.operators.features import idf_column
 from termlens.operators.ordering import with_positions
@@ -32,10 +32,11 @@ from termlens.sources import corpus as corpus_io
 
 
 def _reader(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
+    """Fetched mail as a stream, dealt out over the cluster, as one task reads a whole row group and decoding takes far longer than reading."""
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(source)
+    return r.parquet(source).repartition("fetch_id")
 
 
 def _trigger(writer, trigger):
@@ -57,9 +58,10 @@ def append_micro_batch(spark: SparkSession, root: str, batch: DataFrame, batch_k
     batch_no, _ = corpus_io.corpus_state(spark, root)
     batch.select("fetch_id", F.col("fetched_at").cast("timestamp").alias("arrived_at")).write.mode("overwrite").parquet(
         f"{root}/arrivals/batch_no={batch_no}")
-    docs = decode_fetches(batch, empty_placeholder).where(F.col("reason").isNull()).withColumn(
-        "arrived_at", F.col("fetched_at").cast("timestamp"))
-    return corpus_io.append_batch(spark, root, docs, ["arrived_at", "fetch_id"], batch_key)
+    docs = decode_fetches(batch, empty_placeholder).where(F.col("reason").isNull()).select(
+        "fetch_id", "run_id", F.col("fetched_at").cast("timestamp").alias("arrived_at"), "text", "n_lines")
+    # Sorting reads its input twice, so mail is decoded before.
+    return corpus_io.append_batch(spark, root, materialize(docs), ["arrived_at", "fetch_id"], batch_key)
 
 
 def arrived_documents(spark: SparkSession, root: str) -> DataFrame:

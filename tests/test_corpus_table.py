@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from datetime import datetime, timedelta
 
@@ -116,6 +117,16 @@ def test_deltas_of_many_batches_share_files_and_replays_replace_them(spark):
     assert df_deltas(spark, root, after=29).count() == 0
 
 
+def test_streamed_mail_of_one_file_is_dealt_out(spark):
+    source, seen = _root("mail"), []
+    random.seed(1)  # noise made up for this test, so that it doesn't compress
+    mail = _mail(spark, [(i, 1, "\r\n" + random.randbytes(150_000).hex()) for i in range(1, 50)])
+    mail.coalesce(1).write.parquet(source)
+    stream = mail_stream._reader(spark, source, mail.schema, 1).writeStream.trigger(availableNow=True)
+    stream.foreachBatch(lambda batch, _: seen.append((batch.rdd.getNumPartitions(), batch.count()))).start().awaitTermination()
+    assert len(seen) == 1 and seen[0][0] > 1 and seen[0][1] == 49
+
+
 def _stream(spark, root, batches, n=3, latest=False):
     """The published model after these micro-batches, as the refreshing stream makes it."""
     for i, rows in enumerate(batches):
