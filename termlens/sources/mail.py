@@ -21,6 +21,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,9 +145,21 @@ def parse_message(raw: bytes, replacement_charset: str | None = None) -> tuple[b
     return multipart, out
 
 
+def _slices(batches: Iterator[pa.RecordBatch], raw_col: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``most_bytes`` of messages, as decoding takes many times their size in memory."""
+    for batch in batches:
+        start = size = 0
+        for end, length in enumerate(pc.binary_length(batch.column(raw_col)).to_pylist()):
+            if end > start and size + (length or 0) > most_bytes:
+                yield batch.slice(start, end - start)
+                start, size = end, 0
+            size += length or 0
+        yield batch.slice(start)
+
+
 def _parse_batches(raw_col: str, replacement_charset: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, raw_col):
             raws = batch.column(batch.schema.get_field_index(raw_col)).to_pylist()
             flags, parts = [], []
             for raw in raws:
@@ -214,7 +227,7 @@ def subject_of(raw: bytes | None) -> str | None:
 def with_subject(messages: DataFrame, raw_col: str = "raw") -> DataFrame:
     """Replace ``raw_col`` by the message's ``subject``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, raw_col):
             found = pa.array([subject_of(raw) for raw in batch.column(raw_col).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), found], names=[*rest, "subject"])
 

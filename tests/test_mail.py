@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import base64
 
+import pyarrow as pa
 import pytest
 
 from termlens.operators.mail import with_body, with_outcome
-from termlens.sources.mail import parse_message, parse_mime
+from termlens.sources.mail import _parse_batches, parse_message, parse_mime
 
 
 def single(ctype: str, body: bytes, charset: str | None = "utf-8", cte: str = "8bit") -> bytes:
@@ -90,3 +91,14 @@ def test_parts_are_numbered_and_typed(spark):
 def test_malformed_messages(raw, multipart, texts, errors):
     got_multipart, parts = parse_message(raw)
     assert (got_multipart, [p["text"] for p in parts], [p["error"] for p in parts]) == (multipart, texts, errors)
+
+
+def test_large_messages_are_decoded_in_slices():
+    # Messages made up for this test.
+    raws = [None, *(b"Subject: made up\r\n\r\n" + bytes([97 + i]) * 700_000 for i in range(4)), b"", b"\r\nshort"]
+    batch = pa.RecordBatch.from_pydict({"fetch_id": range(7), "raw": pa.array(raws, pa.binary())})
+    parts = list(_parse_batches("raw", None)(iter([batch, batch.slice(0, 0)])))
+    assert max(p.num_rows for p in parts) < 4
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["fetch_id"] for r in rows] == list(range(7))
+    assert [r["parts"] and r["parts"][0]["text"][:1] for r in rows] == [None, "a", "b", "c", "d", None, "s"]
