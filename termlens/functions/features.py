@@ -15,6 +15,9 @@ from termlens.config import DEFAULT_NUM_FEATURES, MIN_TOKEN_CHARS
 from termlens.functions.hashing import term_bucket
 from termlens.functions.text import tokens
 
+# Bytes of text whose tokens one task counts: a counted token takes many times its size in memory.
+TEXT_PER_TASK = 16 << 20
+
 
 def token_buckets(token_array: Column, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
     """The bucket of every token, in token order."""
@@ -27,6 +30,16 @@ def distinct_buckets(text: Column | str, num_features: int = DEFAULT_NUM_FEATURE
     return F.array_distinct(token_buckets(F.array_distinct(tokens(text, min_chars)), num_features))
 
 
+def by_document(df: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """``(key, text)`` with the rows of a key in one partition, and about ``TEXT_PER_TASK`` bytes in each.
+
+    Counts per document then need no further shuffle, and a task's memory
+    stays the same however large the corpus is.
+    """
+    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return df.select(key, text).repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-size // TEXT_PER_TASK)), key)
+
+
 def with_bucket_counts(df: DataFrame, key: str, text: str = "text", out: str = "counts",
                        num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(key, out)``: each row's sparse count vector ``array<struct<idx, tf>>`` sorted by idx.
@@ -35,8 +48,7 @@ def with_bucket_counts(df: DataFrame, key: str, text: str = "text", out: str = "
     and collecting per ``key`` then both run inside that partitioning, so the
     corpus crosses the network once. Rows without tokens get an empty array.
     """
-    rows = df.select(key, text).repartition(key)
-    exploded = rows.select(key, F.explode_outer(token_buckets(tokens(text), num_features)).alias("idx"))
+    exploded = by_document(df, key, text).select(key, F.explode_outer(token_buckets(tokens(text), num_features)).alias("idx"))
     counted = exploded.groupBy(key, "idx").agg(F.count("idx").alias("tf"))
     return counted.groupBy(key).agg(
         F.array_sort(F.filter(F.collect_list(F.struct("idx", "tf")), lambda e: e["idx"].isNotNull())).alias(out))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from termlens.operators import vectors as vec
 from termlens.functions.vectors import with_sparse_sum
@@ -92,3 +93,11 @@ def test_mllib_round_trip(spark, stored):
     assert back[9] == (4, [], [])
     dense = spark.createDataFrame([(1, DenseVector([0.0, 3.0]))], ["vec_id", "v"])
     assert vec.from_ml_vectors(dense, "v").first()[1:] == (2, [0, 1], [0.0, 3.0])
+
+
+def test_one_task_counts_little_text(spark, monkeypatch):
+    monkeypatch.setattr("termlens.functions.features.TEXT_PER_TASK", 1000)
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('mail about spark ', 10) AS text").coalesce(1)
+    packed = vec.pack_counts(docs)
+    assert packed.count() == 400
+    assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40
