@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.config import DEFAULT_NUM_FEATURES, MAX_BROADCAST_KEYS, MIN_TOKEN_CHARS
-from termlens.functions.features import distinct_buckets, token_buckets
+from termlens.functions.features import by_document, distinct_buckets, token_buckets
 from termlens.functions.hashing import term_bucket
 from termlens.functions.text import lowercase, split_spaces, tokens
 
@@ -44,7 +44,7 @@ def term_index(docs: DataFrame, text: str = "text", num_features: int = DEFAULT_
 def hashed_tf(docs: DataFrame, key: str = "doc_id", text: str = "text",
               num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """``(key, idx, tf)``: raw token count per document and bucket, colliding terms summed."""
-    exploded = docs.select(key, F.explode(token_buckets(tokens(text), num_features)).alias("idx"))
+    exploded = by_document(docs, key, text).select(key, F.explode(token_buckets(tokens(text), num_features)).alias("idx"))
     return exploded.groupBy(key, "idx").agg(F.count(F.lit(1)).alias("tf")).select(
         key, F.col("idx").cast("int"), F.col("tf").cast("bigint"))
 

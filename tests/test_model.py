@@ -76,3 +76,11 @@ def test_hashed_tf_sums_to_token_count(spark, sf0001):
     expected = docs.select("doc_id", F.size(tokens("text")).alias("n")).where("n > 0")
     assert per_doc.join(expected, "doc_id").where("s != n").count() == 0
     assert per_doc.count() == expected.count()
+
+
+def test_one_task_counts_the_buckets_of_little_text(spark, monkeypatch):
+    monkeypatch.setattr("termlens.functions.features.TEXT_PER_TASK", 1000)
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('mail about spark ', 10) AS text").coalesce(1)
+    counted = feat.hashed_tf(docs)
+    assert counted.count() == 1200 and {r.tf for r in counted.collect()} == {10}
+    assert counted.groupBy(F.spark_partition_id()).agg(F.countDistinct("doc_id").alias("n")).agg(F.max("n")).first()[0] < 40
