@@ -84,3 +84,12 @@ def test_one_task_counts_the_buckets_of_little_text(spark, monkeypatch):
     counted = feat.hashed_tf(docs)
     assert counted.count() == 1200 and {r.tf for r in counted.collect()} == {10}
     assert counted.groupBy(F.spark_partition_id()).agg(F.countDistinct("doc_id").alias("n")).agg(F.max("n")).first()[0] < 40
+
+
+def test_weights_are_made_where_little_text_is_counted(spark, monkeypatch):
+    monkeypatch.setattr("termlens.functions.features.TEXT_PER_TASK", 1000)
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('mail about number', id) AS text").coalesce(1).withColumn(
+        "text", F.repeat("text", 10))
+    weights = feat.tfidf(docs)
+    assert weights.select("doc_id").distinct().count() == 400
+    assert weights.groupBy(F.spark_partition_id()).agg(F.countDistinct("doc_id").alias("n")).agg(F.max("n")).first()[0] < 40
