@@ -65,6 +65,8 @@ def scan_eml_folder(spark: SparkSession, root: str) -> DataFrame:
              .option("pathGlobFilter", "*.eml")
              .option("recursiveFileLookup", "true")
              .load(root))
+    # Spark puts only some 32 small files into a task; starting so many tasks takes longer than reading.
+    grouped = files.coalesce(8 * spark.sparkContext.defaultParallelism)
 
     def place(path):  # file:/x and file:///x are one
         return F.regexp_replace(path, "^([a-zA-Z][a-zA-Z0-9+.-]*):/+", "$1:/")
@@ -72,8 +74,8 @@ def scan_eml_folder(spark: SparkSession, root: str) -> DataFrame:
     fetch_id = F.regexp_extract("path", r"/([0-9]+)\.eml$", 1).try_cast("bigint").alias("fetch_id")
     # The reader lists empty files but returns no row for them.
     listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path STRING")
-    empty = listed.join(files.select(place("_metadata.file_path").alias("_read")), place("path") == F.col("_read"), "left_anti")
-    return files.select(fetch_id, F.col("length").cast("bigint").alias("n_bytes"), F.col("content").alias("raw")).unionByName(
+    empty = listed.join(grouped.select(place("_metadata.file_path").alias("_read")), place("path") == F.col("_read"), "left_anti")
+    return grouped.select(fetch_id, F.col("length").cast("bigint").alias("n_bytes"), F.col("content").alias("raw")).unionByName(
         empty.select(fetch_id, F.lit(0).cast("bigint").alias("n_bytes"), F.lit("").cast("binary").alias("raw")))
 
 

@@ -82,3 +82,17 @@ def test_mail_folders_are_scanned_below_a_uri(spark):
             file.write(content)
     rows = scan_eml_folder(spark, f"file://{root}").collect()
     assert sorted((bytes(r.raw), r.n_bytes, r.fetch_id) for r in rows) == [(b"", 0, 2), (b"\x00\xff", 2, None), (b"top", 3, 1)]
+
+
+def test_many_small_mail_files_share_tasks(spark, tmp_path):
+    n = 20 * spark.sparkContext.defaultParallelism
+    for i in range(n):
+        (tmp_path / f"{i}.eml").write_bytes(b"made up for this test" if i else b"")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # each file on its own
+    try:
+        found = scan_eml_folder(spark, f"file://{tmp_path}")
+        assert found.rdd.getNumPartitions() < n
+        assert sorted((r.fetch_id, r.n_bytes) for r in found.collect()) == [(i, 21 if i else 0) for i in range(n)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
