@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termlens.llm.key_bitmap import BITMAP_BITS, in_bitmap
 from termlens.llm.merkle_manifest import folded_root, merkle_proofs, prove, row_digest, tree_nodes
-from termlens.llm.suffix_tree_lm import DISCOUNT, _frequent, fit_suffix_tree, runs_of_words, score_texts
+from termlens.llm.suffix_tree_lm import DISCOUNT, _frequent, _looked_up, _sent, fit_suffix_tree, runs_of_words, score_texts
 from termlens.llm.whitening import fit_whitening, whitened
 
 
@@ -165,3 +166,34 @@ def test_frequent_runs_are_found_in_many_ranges(spark):
     runs, n = np.unique(keys[1][place >= 1], return_counts=True)
     assert 0 < (n >= 8).sum() < len(n)
     assert in_bitmap(runs, found).tolist() == (n >= 8).tolist()
+
+
+def test_scoring_writes_no_table(spark):
+    docs = spark.createDataFrame([(i, "a few words of text " * i) for i in range(20)], "doc_id bigint, text string")
+    tree = fit_suffix_tree(docs)
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert score_texts(docs, tree).count() == 20
+    assert set(folder.iterdir()) == before
+
+
+def test_sent_runs_get_the_weights_of_their_range(monkeypatch):
+    monkeypatch.setattr("termlens.llm.suffix_tree_lm.HELD_RUNS", 50)  # sums are passed on several times
+    draw = np.random.default_rng(4)
+    keys = np.sort(draw.integers(0, 2**64, 300, dtype=np.uint64).view(np.int64))
+    weights = dict(zip(keys.tolist(), draw.integers(1, 9, 300).astype(float).tolist()))
+    runs, texts = draw.choice(np.append(keys, [1, 2, 3]), 2000).view(np.uint64), draw.integers(2**40, 2**40 + 90, 2000)
+    kind = pa.struct([("doc_id", pa.int64())])
+    sent = pa.concat_tables([pa.Table.from_batches([_sent(kind, runs[i::4], texts[i::4], 3)]) for i in range(4)])
+    own = pa.table({"part": (keys.view(np.uint64) >> np.uint64(61)).astype(np.int64), "key": keys,
+                    **{c: [weights[k] for k in keys.tolist()] for c in ("known", "base", "weight")}})
+    rows = pa.concat_tables([own, sent], promote_options="default").sort_by([("part", "ascending"), ("key", "ascending")])
+    found = Counter()
+    for batch in _looked_up(rows.combine_chunks().to_batches(max_chunksize=7)):
+        for row in batch.to_pylist():
+            assert row["row"] is None and row["known"] == row["base"] == row["weight"]
+            found[row["at"]] += row["weight"]
+    want = Counter()
+    for run, text in zip(runs.view(np.int64).tolist(), texts.tolist()):
+        want[text] += weights.get(run, 0)
+    assert found == want
